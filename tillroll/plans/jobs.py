@@ -9,11 +9,13 @@ Money is summed exactly as decimals and handed out as double at the end.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillroll.operators import clean
+from tillroll.functions.calendar import CALENDAR_COLUMNS, with_calendar
+from tillroll.operators import clean, impute, insights, modes, performance, quality, reports
 from tillroll.plans import enrich as enrich_plan
 from tillroll.plans.output import for_report
-from tillroll.sources.tables import LINES, read_table
+from tillroll.sources.tables import DASHBOARD_FILTERS, LINES, LISTING, read_table
 
 
 # ---------------------------------------------------------------- inputs
@@ -53,3 +55,286 @@ def valid_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
 def enriched_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The published table: valid lines, filled, with calendar and metrics."""
     return enrich_plan.enrich(typed(spark, tables_dir))
+
+
+def _filled(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid lines with the customer fill and its source."""
+    return impute.fill_customer(valid(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- modes and fills
+
+def invoice_customer_mode(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Most frequent known customer of each invoice among its valid lines."""
+    return impute.invoice_customer_mode(valid(spark, tables_dir))
+
+
+def product_description_mode(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Most frequent description of each product; null is a candidate."""
+    return impute.product_description_mode(valid(spark, tables_dir))
+
+
+def global_modes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The overall most frequent customer and description (the fill fallbacks)."""
+    lines = valid(spark, tables_dir)
+    cust = modes.global_mode(lines, "CustomerID")
+    desc = modes.global_mode(lines, "Description")
+    return spark.range(1).select(
+        cust.select("CustomerID").scalar().alias("customer_mode"),
+        cust.select(F.coalesce("lines", F.lit(0))).scalar().cast("bigint").alias("customer_lines"),
+        desc.select("Description").scalar().alias("description_mode"),
+        desc.select(F.coalesce("lines", F.lit(0))).scalar().cast("bigint").alias("description_lines"))
+
+
+def customer_fill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each valid line's customer, filled, and where it came from."""
+    return _filled(spark, tables_dir).select(
+        "index", "InvoiceNo", "CustomerID", F.col("CustomerSource").alias("source"))
+
+
+def description_fill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each valid line's description, filled, and where it came from."""
+    return impute.fill_description(valid(spark, tables_dir)).select(
+        "index", "StockCode", "Description", F.col("DescriptionSource").alias("source"))
+
+
+def imputation_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid lines per column and fill source."""
+    lines = impute.fill_description(_filled(spark, tables_dir))
+    return quality.imputation_audit(lines)
+
+
+def calendar_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed lines with year, month, month name, weekday and weekday name."""
+    lines = with_calendar(typed(spark, tables_dir))
+    return for_report(lines.select("index", "InvoiceDate", *CALENDAR_COLUMNS))
+
+
+# ---------------------------------------------------------------- performance
+
+def _valid_with_year(spark, tables_dir):
+    return valid(spark, tables_dir).withColumn("Year", F.year("InvoiceDate"))
+
+
+def sales_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales and quantity per product, year and country."""
+    return for_report(performance.sales_volume(_valid_with_year(spark, tables_dir)))
+
+
+def profit_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean margin and revenue per product, year and country."""
+    return for_report(performance.profit_summary(_valid_with_year(spark, tables_dir)))
+
+
+def sales_tier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Equal-count sales thirds per year and country."""
+    volume = performance.sales_volume(_valid_with_year(spark, tables_dir))
+    return for_report(performance.sales_tier(volume).select(
+        "StockCode", "Year", "Country", "TotalSales", "bucket", "SalesCategory"))
+
+
+def profit_tier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Equal-count margin thirds per year and country."""
+    summary = performance.profit_summary(_valid_with_year(spark, tables_dir))
+    return for_report(performance.profit_tier(summary).select(
+        "StockCode", "Year", "Country", "AvgProfitMargin", "bucket", "ProfitCategory"))
+
+
+def product_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Metrics and both tiers per full product key."""
+    return for_report(performance.product_performance(_valid_with_year(spark, tables_dir)))
+
+
+# ---------------------------------------------------------------- quality
+
+def raw_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Null counts per column and whole-row duplicate figures of the raw lines."""
+    return quality.raw_profile(raw_lines(spark, tables_dir))
+
+
+def duplicate_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw rows occurring more than once over the nine CSV columns."""
+    return quality.duplicates(raw_lines(spark, tables_dir))
+
+
+def line_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw lines set aside, with every reason."""
+    return quality.quarantine_reasons(raw_lines(spark, tables_dir))
+
+
+def raw_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first twenty raw lines."""
+    return quality.raw_preview(raw_lines(spark, tables_dir))
+
+
+def description_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products with several descriptions, before and after normalising."""
+    return quality.description_variants(raw_lines(spark, tables_dir))
+
+
+def invoice_customer_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Invoices whose valid lines name more than one customer."""
+    return quality.invoice_customer_conflicts(valid(spark, tables_dir))
+
+
+def customer_country_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Own customers seen in more than one country."""
+    return quality.customer_country_changes(typed(spark, tables_dir))
+
+
+def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landed file, lines of invoices two or more months older than the file."""
+    listing = read_table(spark, tables_dir, LISTING)
+    return for_report(insights.late_arrivals(typed(spark, tables_dir), listing))
+
+
+def price_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid lines priced far from their product's median."""
+    return for_report(insights.price_outliers(valid(spark, tables_dir)))
+
+
+# ---------------------------------------------------------------- reports
+
+def product_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The dashboard's per-product table."""
+    return for_report(reports.product_metrics(enriched(spark, tables_dir)))
+
+
+def top_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten best-selling products overall."""
+    return for_report(reports.top_products(enriched(spark, tables_dir)))
+
+
+def top_products_by_country_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten best-selling products within each year and country."""
+    return for_report(reports.top_products_within(enriched(spark, tables_dir)))
+
+
+def sales_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines, quantity, sales and products per country."""
+    return for_report(reports.sales_by(enriched(spark, tables_dir), ["Country"]))
+
+
+def profitability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales, cost, profit and margin per product and country."""
+    return for_report(reports.profitability(enriched(spark, tables_dir)))
+
+
+def dashboard_slice(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Totals of each saved dashboard filter."""
+    filters = read_table(spark, tables_dir, DASHBOARD_FILTERS)
+    return for_report(reports.dashboard_slices(enriched(spark, tables_dir), filters))
+
+
+def sales_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales by year and country, by year and overall."""
+    return for_report(reports.sales_rollup(enriched(spark, tables_dir)))
+
+
+def country_share_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each country's share of its year's sales and its rank."""
+    return for_report(reports.country_share_by_year(enriched(spark, tables_dir)))
+
+
+# ---------------------------------------------------------------- analyses
+
+def seasonal_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly sales per country and the change from the previous month."""
+    return for_report(insights.monthly_trend(enriched(spark, tables_dir)))
+
+
+def sales_by_weekday_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines and sales per weekday and hour."""
+    return for_report(insights.time_profile(enriched(spark, tables_dir)))
+
+
+def demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seasonal-mean quantity per product for the three months after the data."""
+    return for_report(insights.seasonal_forecast(enriched(spark, tables_dir)))
+
+
+def customer_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per customer activity without the global fill."""
+    return for_report(insights.customer_activity(_filled(spark, tables_dir)))
+
+
+def product_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines, invoices and quantity per product."""
+    return insights.product_frequency(valid(spark, tables_dir))
+
+
+def product_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products bought together on at least two invoices."""
+    return insights.product_pairs(valid(spark, tables_dir))
+
+
+def invoice_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per invoice totals, customer and time."""
+    return for_report(insights.invoice_summary(enriched(spark, tables_dir)))
+
+
+def value_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quartiles and share below ten of quantity and unit price."""
+    return insights.distribution(valid(spark, tables_dir))
+
+
+def product_yoy_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Year-over-year sales growth per product."""
+    return for_report(insights.yearly_growth(enriched(spark, tables_dir)))
+
+
+def monthly_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Retention of monthly first-purchase cohorts."""
+    return insights.cohort_retention(_filled(spark, tables_dir))
+
+
+def new_vs_returning_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """New and returning customers per month."""
+    return insights.new_vs_returning(_filled(spark, tables_dir))
+
+
+def repeat_purchase_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each product's buyers who bought it again."""
+    return insights.repeat_purchase_rate(_filled(spark, tables_dir))
+
+
+def return_rates_by_product(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quantity sold, cancelled and the return rate per product."""
+    return insights.return_rates(typed(spark, tables_dir))
+
+
+def cancellation_matching(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each cancellation matched to the latest earlier sale it may undo."""
+    lines = typed(spark, tables_dir)
+    return insights.match_cancellations(lines, clean.valid_sales(lines))
+
+
+def product_price_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every price each product sold at."""
+    return for_report(insights.price_history(valid(spark, tables_dir)))
+
+
+def basket_size_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Invoices, mean lines and mean and median value per month."""
+    invoices = insights.invoice_summary(enriched(spark, tables_dir))
+    return insights.basket_size_by_month(invoices)
+
+
+def daily_sales_running_total(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily sales and the year-to-date total."""
+    return for_report(insights.daily_running_total(enriched(spark, tables_dir)))
+
+
+def moving_average_7d(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily sales per country with the trailing seven-day average."""
+    return for_report(insights.moving_average(enriched(spark, tables_dir)))
+
+
+def customer_purchase_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean and longest gap between a customer's purchase days."""
+    return insights.purchase_gaps(_filled(spark, tables_dir))
+
+
+def slow_movers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products without a sale in the last ninety days of the data."""
+    return for_report(insights.slow_movers(enriched(spark, tables_dir)))

@@ -23,9 +23,13 @@ def body(name: str) -> str:
     return resources.files("tillroll.plans").joinpath("sql", f"{name}.sql").read_text()
 
 
-def available() -> list[str]:
-    """Names that have a statement."""
-    return list(CHAIN)
+# Helper expressions that are not jobs of their own.
+HELPERS = {"customer_fill_lines", "filled_lines", "enriched_exact"}
+
+
+def published() -> list[str]:
+    """Job names that have a statement."""
+    return [name for name in CHAIN if name not in HELPERS]
 
 
 # Columns a job hands out as double while the expression keeps them exact.
