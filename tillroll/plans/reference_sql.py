@@ -15,6 +15,18 @@ CHAIN = [
     "typed_lines", "valid_sales", "invoice_customer_mode", "product_description_mode",
     "global_modes", "customer_fill_lines", "filled_lines", "sales_volume", "profit_summary",
     "sales_tier", "profit_tier", "product_performance", "enriched_exact", "enriched_lines",
+    "customer_fill", "description_fill", "imputation_audit", "calendar_features",
+    "raw_profile", "duplicate_rows", "line_quarantine", "raw_preview",
+    "product_metrics", "top_products", "top_products_by_country_year", "sales_by_country",
+    "profitability", "dashboard_slice", "sales_rollup", "country_share_by_year",
+    "seasonal_trends", "sales_by_weekday_hour", "demand_forecast", "customer_activity",
+    "product_frequency", "product_pairs", "invoice_summary", "value_distribution",
+    "product_yoy_growth", "customer_months", "monthly_cohort_retention",
+    "new_vs_returning_monthly", "repeat_purchase_rate", "return_rates_by_product",
+    "cancellation_matching", "product_price_history", "basket_size_by_month",
+    "description_variants", "customer_country_changes", "late_arrivals", "price_outliers",
+    "invoice_customer_conflicts", "daily_sales_running_total", "moving_average_7d",
+    "customer_purchase_gaps", "slow_movers",
 ]
 
 
@@ -24,7 +36,7 @@ def body(name: str) -> str:
 
 
 # Helper expressions that are not jobs of their own.
-HELPERS = {"customer_fill_lines", "filled_lines", "enriched_exact"}
+HELPERS = {"customer_fill_lines", "filled_lines", "enriched_exact", "customer_months"}
 
 
 def published() -> list[str]:
@@ -36,6 +48,10 @@ def published() -> list[str]:
 DOUBLE_COLUMNS = {
     "typed_lines": ["UnitPrice"],
     "valid_sales": ["UnitPrice"],
+    "sales_volume": ["TotalSales"],
+    "profit_summary": ["Profit_TotalSales"],
+    "sales_tier": ["TotalSales"],
+    "product_performance": ["TotalSales"],
 }
 
 
