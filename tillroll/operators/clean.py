@@ -10,6 +10,10 @@ from pyspark.sql.types import (IntegerType, LongType, StringType, StructField, S
 from tillroll.functions.cells import (PRICE_TYPE, parse_customer, parse_invoice_time,
                                       parse_price, parse_quantity)
 
+__all__ = ["RAW_COLUMNS", "SOURCE_COLUMN", "LINE_SCHEMA", "type_lines", "valid_sales",
+           "positive_sales", "known", "reshape", "parse_customer", "parse_invoice_time",
+           "parse_price", "parse_quantity"]
+
 # The nine columns of an exported CSV, in file order.
 RAW_COLUMNS = ("index", "InvoiceNo", "StockCode", "Description", "Quantity",
                "InvoiceDate", "UnitPrice", "CustomerID", "Country")
