@@ -15,14 +15,14 @@ from tillroll.functions.calendar import CALENDAR_COLUMNS, with_calendar
 from tillroll.operators import clean, impute, insights, modes, performance, quality, reports
 from tillroll.plans import enrich as enrich_plan
 from tillroll.plans.output import for_report
-from tillroll.sources.tables import DASHBOARD_FILTERS, LINES, LISTING, read_table
+from tillroll.sources.tables import DASHBOARD_FILTERS, LISTING, read_lines, read_table
 
 
 # ---------------------------------------------------------------- inputs
 
 def raw_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The landed lines as stored: nine text columns plus source_file."""
-    return read_table(spark, tables_dir, LINES)
+    return read_lines(spark, tables_dir)
 
 
 def typed(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 # Tables of the landing area: exported lines (raw text plus the landed file
@@ -13,6 +14,27 @@ LOAD_LOG = "ingest_log"
 DASHBOARD_FILTERS = "dashboard_filters"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores.
+
+    A small table stored as one row group is read by one task, and all work
+    before the first shuffle would run there.  Such a table is at most a few
+    scan partitions (``spark.sql.files.maxPartitionBytes`` each), so the
+    spread copy is kept (memory, spilling to disk) and every branch of a job
+    reads it instead of rescanning and reshuffling the file.  Large tables
+    scan into many more partitions than cores, and then this changes nothing.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores).persist(StorageLevel.MEMORY_AND_DISK)
+    return df
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read ``<tables_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+
+
+def read_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The landed invoice lines, spread over the cluster's cores."""
+    return spread(read_table(spark, tables_dir, LINES))
