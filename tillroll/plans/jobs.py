@@ -14,8 +14,13 @@ from pyspark.sql import functions as F
 from tillroll.functions.calendar import CALENDAR_COLUMNS, with_calendar
 from tillroll.operators import clean, impute, insights, modes, performance, quality, reports
 from tillroll.plans import enrich as enrich_plan
+from tillroll.plans import refresh as refresh_plan
 from tillroll.plans.output import for_report
-from tillroll.sources.tables import DASHBOARD_FILTERS, LISTING, read_lines, read_table
+from tillroll.session import new_work_dir
+from tillroll.sources import landing
+from tillroll.sources.published import publish, read_published, with_day
+from tillroll.sources.tables import (DASHBOARD_FILTERS, LISTING, LOAD_LOG, read_lines,
+                                     read_table)
 
 
 # ---------------------------------------------------------------- inputs
@@ -338,3 +343,40 @@ def customer_purchase_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
 def slow_movers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Products without a sale in the last ninety days of the data."""
     return for_report(insights.slow_movers(enriched(spark, tables_dir)))
+
+
+# ---------------------------------------------------------------- landing and publishing
+
+def _next_run_id(log: DataFrame) -> int:
+    """One past the largest run id in a load log (a single value)."""
+    return int(log.agg(F.coalesce(F.max("run_id"), F.lit(0)) + 1).first()[0])
+
+
+def landing_discover(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """CSV files a load considers, one per base name."""
+    return landing.discover(read_table(spark, tables_dir, LISTING))
+
+
+def ingest_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which candidate files a restarted load loads and which it skips."""
+    return landing.load_plan(read_table(spark, tables_dir, LISTING),
+                             read_table(spark, tables_dir, LOAD_LOG))
+
+
+def landing_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load every candidate file not yet loaded into a new staging table.
+
+    Staging and the run's log entries go to a fresh folder below the
+    shared checkpoint folder; the loaded lines are returned as read back.
+    """
+    work = new_work_dir(spark, "ingest")
+    log = read_table(spark, tables_dir, LOAD_LOG)
+    return landing.ingest(read_lines(spark, tables_dir), read_table(spark, tables_dir, LISTING),
+                          log, f"{work}/staging", f"{work}/log", _next_run_id(log))
+
+
+def publish_enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the enriched lines (by day, clustered by customer) and read them back."""
+    target = new_work_dir(spark, "published")
+    publish(with_day(enrich_plan.enrich(typed(spark, tables_dir))), target)
+    return read_published(spark, target).select(*refresh_plan.PUBLISHED_WITH_DAY)

@@ -12,6 +12,7 @@ from importlib import resources
 
 # Dependency order of the expressions.
 CHAIN = [
+    "landing_discover", "ingest_restart", "landing_ingest", "staged_lines",
     "typed_lines", "valid_sales", "invoice_customer_mode", "product_description_mode",
     "global_modes", "customer_fill_lines", "filled_lines", "sales_volume", "profit_summary",
     "sales_tier", "profit_tier", "product_performance", "enriched_exact", "enriched_lines",
@@ -26,7 +27,7 @@ CHAIN = [
     "cancellation_matching", "product_price_history", "basket_size_by_month",
     "description_variants", "customer_country_changes", "late_arrivals", "price_outliers",
     "invoice_customer_conflicts", "daily_sales_running_total", "moving_average_7d",
-    "customer_purchase_gaps", "slow_movers",
+    "customer_purchase_gaps", "slow_movers", "publish_enriched",
 ]
 
 
@@ -36,7 +37,8 @@ def body(name: str) -> str:
 
 
 # Helper expressions that are not jobs of their own.
-HELPERS = {"customer_fill_lines", "filled_lines", "enriched_exact", "customer_months"}
+HELPERS = {"customer_fill_lines", "filled_lines", "enriched_exact", "customer_months",
+           "staged_lines"}
 
 
 def published() -> list[str]:
@@ -55,13 +57,23 @@ DOUBLE_COLUMNS = {
 }
 
 
-def statement(name: str) -> str:
-    """A full DuckDB statement returning what the job ``name`` returns."""
-    upto = CHAIN[: CHAIN.index(name) + 1]
+def statement(name: str, lines: str = "invoice_lines", extra: dict | None = None) -> str:
+    """A full DuckDB statement returning what the job ``name`` returns.
+
+    ``lines`` names the relation the typed lines are read from, so the
+    same chain can describe a job over staged lines only.  ``extra`` adds
+    expressions after the chain, in order; ``name`` may be one of them.
+    """
+    extra = extra or {}
+    upto = CHAIN if name in extra else CHAIN[: CHAIN.index(name) + 1]
     parts = []
     for cte in upto:
         text = "\n".join(line for line in body(cte).splitlines()
                          if not line.lstrip().startswith("--"))
+        if cte == "typed_lines":
+            text = text.replace("FROM invoice_lines", f"FROM {lines}")
+        parts.append(f"{cte} AS (\n{text.strip()}\n)")
+    for cte, text in extra.items():
         parts.append(f"{cte} AS (\n{text.strip()}\n)")
     doubles = DOUBLE_COLUMNS.get(name)
     select = "*"
