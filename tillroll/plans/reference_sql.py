@@ -28,6 +28,8 @@ CHAIN = [
     "description_variants", "customer_country_changes", "late_arrivals", "price_outliers",
     "invoice_customer_conflicts", "daily_sales_running_total", "moving_average_7d",
     "customer_purchase_gaps", "slow_movers", "publish_enriched",
+    "stream_daily_country_sales", "stream_hourly_window_counts", "stream_customer_running_spend",
+    "stream_invoice_totals", "stream_dedup_lines",
 ]
 
 
