@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.calendar import CALENDAR_COLUMNS, with_calendar
-from tillroll.operators import clean, impute, insights, modes, performance, quality, reports
+from tillroll.operators import (clean, customers, forecast, graph, impute, insights, modes,
+                                performance, quality, reports, sketches)
 from tillroll.plans import enrich as enrich_plan
 from tillroll.plans import refresh as refresh_plan
 from tillroll.plans.output import for_report
@@ -380,3 +381,62 @@ def publish_enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
     target = new_work_dir(spark, "published")
     publish(with_day(enrich_plan.enrich(typed(spark, tables_dir))), target)
     return read_published(spark, target).select(*refresh_plan.PUBLISHED_WITH_DAY)
+
+
+# ---------------------------------------------------------------- graphs, sketches, models
+
+def product_copurchase_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Connected groups of products often bought together."""
+    return graph.copurchase_groups(valid(spark, tables_dir))
+
+
+def linked_customer_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customer ids linked through shared invoices."""
+    return graph.linked_customers(valid(spark, tables_dir))
+
+
+def product_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products ranked by co-purchase centrality."""
+    return graph.product_pagerank(valid(spark, tables_dir))
+
+
+def approx_distinct_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct own customers per country and month."""
+    return sketches.approx_distinct_customers(valid(spark, tables_dir))
+
+
+def approx_value_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate unit-price quartiles per country."""
+    return sketches.approx_quartiles(valid(spark, tables_dir))
+
+
+def heavy_hitter_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products on more than one percent of valid lines."""
+    return sketches.heavy_hitters(valid(spark, tables_dir))
+
+
+def stratified_line_sample(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
+    """A one percent sample of valid lines per country."""
+    return for_report(sketches.stratified_sample(valid(spark, tables_dir), seed=seed))
+
+
+def customer_rfm_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recency, frequency and spend scores per customer."""
+    activity = insights.customer_activity(_filled(spark, tables_dir))
+    return for_report(customers.rfm_segments(activity))
+
+
+def customer_segments_kmeans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Behaviour segments of customers by k-means."""
+    activity = insights.customer_activity(_filled(spark, tables_dir))
+    return for_report(customers.kmeans_segments(activity))
+
+
+def churn_propensity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each customer's probability of not buying in the next ninety days."""
+    return for_report(customers.churn_propensity(_filled(spark, tables_dir)))
+
+
+def demand_forecast_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Learned forecast of the last three months from the months before."""
+    return forecast.learned_forecast(enriched(spark, tables_dir))

@@ -29,7 +29,7 @@ CHAIN = [
     "invoice_customer_conflicts", "daily_sales_running_total", "moving_average_7d",
     "customer_purchase_gaps", "slow_movers", "publish_enriched",
     "stream_daily_country_sales", "stream_hourly_window_counts", "stream_customer_running_spend",
-    "stream_invoice_totals", "stream_dedup_lines",
+    "stream_invoice_totals", "stream_dedup_lines", "customer_rfm_segments", "heavy_hitter_products",
 ]
 
 
