@@ -44,21 +44,22 @@ def parse_customer(cell) -> Column:
     Going through text keeps ids above 2**24 exact, which a float would not.
     """
     text = _text(cell)
-    digits = F.regexp_extract(text, WHOLE_NUMBER_PATTERN, 1)
+    digits = F.substring_index(text, ".", 1)
     return F.when(text.rlike(WHOLE_NUMBER_PATTERN), digits.try_cast("bigint"))
 
 
 def parse_invoice_time(cell) -> Column:
     """``M/d/yyyy H:mm`` naming a real wall-clock time, as TIMESTAMP_NTZ.
 
-    The parts are taken apart by pattern and put together with
-    ``try_make_timestamp_ntz``, so impossible days, two-digit years, seconds
-    and ISO text are null and no time zone is involved.
+    The shape is checked by one pattern, the parts are split apart and put
+    together with ``try_make_timestamp_ntz``, so impossible days, two-digit
+    years, seconds and ISO text are null and no time zone is involved.
     """
     text = _text(cell)
+    parts = F.split(text, "[/ :]")
 
     def part(i):
-        return F.regexp_extract(text, INVOICE_TIME_PATTERN, i).try_cast("int")
+        return parts[i].try_cast("int")
 
-    stamp = F.try_make_timestamp_ntz(part(3), part(1), part(2), part(4), part(5), F.lit(0))
+    stamp = F.try_make_timestamp_ntz(part(2), part(0), part(1), part(3), part(4), F.lit(0))
     return F.when(text.rlike(INVOICE_TIME_PATTERN), stamp)

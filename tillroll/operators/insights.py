@@ -15,6 +15,7 @@ from tillroll.functions.calendar import month_start
 from tillroll.functions.money import sales_value
 from tillroll.operators.clean import known
 from tillroll.operators.modes import group_mode
+from tillroll.operators.ranking import with_position
 
 # Customer fill sources that name the buyer of the line itself.
 DIRECT_SOURCES = ("own", "invoice")
@@ -105,25 +106,36 @@ def product_frequency(valid: DataFrame) -> DataFrame:
 def product_pairs(valid: DataFrame, min_invoices: int = 2, max_basket: int = 500) -> DataFrame:
     """Pairs of products on at least ``min_invoices`` common invoices.
 
-    Baskets are distinct (invoice, product) rows; invoices with more than
-    ``max_basket`` products are skipped, which bounds the pairs one invoice
-    can produce.  A pair can only reach ``min_invoices`` if both products
-    do, so products on fewer baskets are pruned before the self-join.
+    Baskets are distinct (invoice, product) rows.  Invoices with more than
+    ``max_basket`` products are skipped, found by counting first, so no
+    oversized basket is ever gathered.  A pair can only reach
+    ``min_invoices`` if both products do, so rarer products are left out.
+    Products get dense ids in StockCode order (a catalogue-sized table,
+    numbered without a single-task window), each kept invoice collects its
+    sorted ids (at most ``max_basket``) and emits every pair as one 64-bit
+    key with array functions.  That replaces a self-join of the lines, and
+    the pair counts combine map-side on a fixed-width key.
     """
     baskets = known(valid, "InvoiceNo", "StockCode").select("InvoiceNo", "StockCode").distinct()
     sizes = baskets.groupBy("InvoiceNo").agg(F.count(F.lit(1)).alias("_size"))
     kept = baskets.join(sizes.where(F.col("_size") <= max_basket).select("InvoiceNo"),
                         "InvoiceNo", "left_semi")
     support = kept.groupBy("StockCode").agg(F.count(F.lit(1)).alias("_baskets"))
-    frequent = kept.join(support.where(F.col("_baskets") >= min_invoices).select("StockCode"),
-                         "StockCode", "left_semi")
-    a, b = frequent.alias("a"), frequent.alias("b")
-    pairs = a.join(b, (F.col("a.InvoiceNo") == F.col("b.InvoiceNo"))
-                   & (F.col("a.StockCode") < F.col("b.StockCode")))
-    counted = pairs.groupBy(F.col("a.StockCode").alias("product_a"),
-                            F.col("b.StockCode").alias("product_b")).agg(
-        F.count(F.lit(1)).alias("invoices"))
-    return counted.where(F.col("invoices") >= min_invoices)
+    ids = with_position(support.where(F.col("_baskets") >= min_invoices).select("StockCode"),
+                        [F.col("StockCode").asc()], "_id")
+    coded = kept.join(ids, "StockCode")
+    items = coded.groupBy("InvoiceNo").agg(F.sort_array(F.collect_list("_id")).alias("_items"))
+    keys = F.flatten(F.transform(
+        F.col("_items"),
+        lambda x, i: F.transform(F.slice(F.col("_items"), i + 2, F.lit(max_basket)),
+                                 lambda y: F.shiftleft(x, 32) + y)))
+    counted = (items.select(F.explode(keys).alias("_k")).groupBy("_k")
+               .agg(F.count(F.lit(1)).alias("invoices")).where(F.col("invoices") >= min_invoices))
+    a = ids.select(F.col("_id").alias("_a"), F.col("StockCode").alias("product_a"))
+    b = ids.select(F.col("_id").alias("_b"), F.col("StockCode").alias("product_b"))
+    decoded = counted.select(F.shiftright("_k", 32).alias("_a"),
+                             F.col("_k").bitwiseAND(F.lit(0xFFFFFFFF)).alias("_b"), "invoices")
+    return decoded.join(a, "_a").join(b, "_b").select("product_a", "product_b", "invoices")
 
 
 def invoice_summary(enriched: DataFrame) -> DataFrame:

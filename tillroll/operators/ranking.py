@@ -20,14 +20,14 @@ _LOW_BITS = 33  # monotonically_increasing_id keeps the row number in the low 33
 def with_position(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
     """Add the 0-based position of each row in the total order ``order``."""
     ranked = (df.repartitionByRange(*order).sortWithinPartitions(*order)
-              .withColumn("_id", F.monotonically_increasing_id()).checkpoint())
-    part = F.shiftright(F.col("_id"), _LOW_BITS)
+              .withColumn("_mono", F.monotonically_increasing_id()).checkpoint())
+    part = F.shiftright(F.col("_mono"), _LOW_BITS)
     counts = ranked.groupBy(part.alias("_p")).agg(F.count(F.lit(1)).alias("_c"))
     before = Window.orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_p", F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_off"))
-    local = F.col("_id").bitwiseAND(F.lit((1 << _LOW_BITS) - 1))
+    local = F.col("_mono").bitwiseAND(F.lit((1 << _LOW_BITS) - 1))
     out = ranked.join(F.broadcast(offsets), part == F.col("_p"))
-    return out.withColumn(name, F.col("_off") + local).drop("_id", "_p", "_off")
+    return out.withColumn(name, F.col("_off") + local).drop("_mono", "_p", "_off")
 
 
 def with_ntile(df: DataFrame, n: int, order: list[Column], name: str = "bucket") -> DataFrame:

@@ -20,8 +20,8 @@ from tillroll.plans.output import for_report
 from tillroll.session import new_work_dir
 from tillroll.sources import landing
 from tillroll.sources.published import publish, read_published, with_day
-from tillroll.sources.tables import (DASHBOARD_FILTERS, LISTING, LOAD_LOG, read_lines,
-                                     read_table)
+from tillroll.sources.tables import (DASHBOARD_FILTERS, LINES, LISTING, LOAD_LOG, is_small,
+                                     keep_if_small, read_lines, read_table)
 
 
 # ---------------------------------------------------------------- inputs
@@ -32,8 +32,13 @@ def raw_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def typed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Landed lines typed by the declared schema (exact working types)."""
-    return clean.type_lines(raw_lines(spark, tables_dir))
+    """Landed lines typed by the declared schema (exact working types).
+
+    For a small input the typed lines are kept, so the several branches of
+    a job parse the text once.
+    """
+    small = is_small(read_table(spark, tables_dir, LINES))
+    return keep_if_small(clean.type_lines(raw_lines(spark, tables_dir)), small)
 
 
 def valid(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,6 +14,21 @@ LOAD_LOG = "ingest_log"
 DASHBOARD_FILTERS = "dashboard_filters"
 
 
+def is_small(df: DataFrame) -> bool:
+    """True when a scan yields fewer partitions than the cluster has cores.
+
+    Such a table is at most a few scan partitions of
+    ``spark.sql.files.maxPartitionBytes`` each, which bounds what ``spread``
+    and ``keep_if_small`` hold.
+    """
+    return df.rdd.getNumPartitions() < df.sparkSession.sparkContext.defaultParallelism
+
+
+def keep_if_small(df: DataFrame, small: bool) -> DataFrame:
+    """Keep a derived table of a small input (memory, spilling to disk)."""
+    return df.persist(StorageLevel.MEMORY_AND_DISK) if small else df
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Spread a scan that yields fewer partitions than the cluster has cores.
 
@@ -24,8 +39,8 @@ def spread(df: DataFrame) -> DataFrame:
     reads it instead of rescanning and reshuffling the file.  Large tables
     scan into many more partitions than cores, and then this changes nothing.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    if is_small(df):
+        cores = df.sparkSession.sparkContext.defaultParallelism
         return df.repartition(cores).persist(StorageLevel.MEMORY_AND_DISK)
     return df
 
