@@ -14,6 +14,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def value_counts(df: DataFrame, value: str, by=(), count_name: str = "count") -> DataFrame:
+    """Rows per value (within groups ``by``); nulls form their own value."""
+    return df.groupBy(*by, value).agg(F.count(F.lit(1)).alias(count_name))
+
+
 def _best(value: str) -> Column:
     return F.min(F.struct(
         (-F.col("_n")).alias("neg"),

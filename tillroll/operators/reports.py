@@ -94,6 +94,36 @@ def select_slice(enriched: DataFrame, years=None, countries=None, categories=Non
     return out
 
 
+def _filter_cells(enriched: DataFrame, filters: DataFrame, category_col: str):
+    """(filter_id, cell) for every (Year, Country, tier) cell a filter keeps.
+
+    Both sides are small: cells are bounded by years x countries x 3 tiers.
+    """
+    cell = ["Year", "Country", category_col]
+    cells = enriched.select(*cell).distinct()
+
+    def passes(list_col, value_col):
+        return F.col(list_col).isNull() | F.coalesce(
+            F.array_contains(F.col(list_col), F.col(value_col)), F.lit(False))
+
+    f = filters.select("filter_id", "years", "countries", "categories")
+    return cells.join(f, passes("years", "Year") & passes("countries", "Country")
+                      & passes("categories", category_col)).select("filter_id", *cell)
+
+
+def _on_cell(left: DataFrame, right: DataFrame, category_col: str):
+    return ((left["Year"].eqNullSafe(right["Year"])) & (left["Country"].eqNullSafe(right["Country"]))
+            & (left[category_col].eqNullSafe(right[category_col])))
+
+
+def slice_members(enriched: DataFrame, filters: DataFrame,
+                  category_col: str = "SalesCategory_in_sales_final") -> DataFrame:
+    """(filter_id, index) of every line each saved filter keeps."""
+    matches = _filter_cells(enriched, filters, category_col)
+    lines = enriched.select("index", "Year", "Country", category_col)
+    return lines.join(matches, _on_cell(lines, matches, category_col)).select("filter_id", "index")
+
+
 def dashboard_slices(enriched: DataFrame, filters: DataFrame,
                      category_col: str = "SalesCategory_in_sales_final") -> DataFrame:
     """Totals of the lines each saved filter keeps, one row per filter.
@@ -110,20 +140,8 @@ def dashboard_slices(enriched: DataFrame, filters: DataFrame,
         F.count(F.lit(1)).alias("lines"),
         F.sum(F.col("Quantity").cast("bigint")).alias("quantity"),
         F.sum(sales_value()).alias("sales"))
-    cells = reduced.select(*cell).distinct()
-
-    def passes(list_col, value_col):
-        return F.col(list_col).isNull() | F.coalesce(
-            F.array_contains(F.col(list_col), F.col(value_col)), F.lit(False))
-
-    f = filters.select("filter_id", "years", "countries", "categories")
-    matches = cells.join(f, passes("years", "Year") & passes("countries", "Country")
-                         & passes("categories", category_col)).select("filter_id", *cell)
-    keyed = reduced.alias("r").join(
-        matches.alias("m"),
-        (F.col("r.Year").eqNullSafe(F.col("m.Year")))
-        & (F.col("r.Country").eqNullSafe(F.col("m.Country")))
-        & (F.col(f"r.{category_col}").eqNullSafe(F.col(f"m.{category_col}"))))
+    matches = _filter_cells(reduced, filters, category_col)
+    keyed = reduced.join(matches, _on_cell(reduced, matches, category_col))
     per_filter = keyed.groupBy("filter_id").agg(
         F.sum("lines").cast("bigint").alias("lines"),
         F.sum("quantity").cast("bigint").alias("quantity"),

@@ -30,6 +30,14 @@ CHAIN = [
     "customer_purchase_gaps", "slow_movers", "publish_enriched",
     "stream_daily_country_sales", "stream_hourly_window_counts", "stream_customer_running_spend",
     "stream_invoice_totals", "stream_dedup_lines", "customer_rfm_segments", "heavy_hitter_products",
+    "filter_valid_sales", "filter_not_null", "sales_value", "filter_positive_sales", "cost_price",
+    "profit_margin", "fill_from_column", "fill_constant", "tier_label", "reshape_columns",
+    "conform_schema", "join_customer_mode", "join_description_mode", "join_sales_profit",
+    "join_sales_tier", "join_performance", "row_count", "null_counts", "group_value_counts",
+    "value_counts", "global_customer_mode", "global_description_mode", "preview",
+    "parse_timestamp", "customer_id_cast", "date_year", "date_month", "date_month_name",
+    "date_day_of_week", "date_day_name", "impute_customer", "impute_description",
+    "dashboard_filter", "sink_overwrite", "sink_partitioned", "sink_clustered",
 ]
 
 
