@@ -15,7 +15,7 @@ from tillroll.functions.calendar import month_start
 from tillroll.functions.money import sales_value
 from tillroll.operators.clean import known
 from tillroll.operators.modes import group_mode
-from tillroll.operators.ranking import with_position
+from tillroll.operators.ranking import exact_quantiles, with_position
 
 # Customer fill sources that name the buyer of the line itself.
 DIRECT_SOURCES = ("own", "invoice")
@@ -159,18 +159,17 @@ def invoice_summary(enriched: DataFrame) -> DataFrame:
 def distribution(valid: DataFrame, cols=("Quantity", "UnitPrice"), below: float = 10) -> DataFrame:
     """Exact min, quartiles, max and share below a threshold per column.
 
-    Quantiles interpolate linearly between neighbours.  The exact
-    percentile keeps one counter per distinct value, not per row.
+    Quantiles interpolate linearly between neighbours and are read from
+    distributed positions, so no column's values are gathered in one place.
     """
     long = valid.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("v"))
         for c in cols])).alias("p")).select("p.*").where(F.col("v").isNotNull())
-    q = F.percentile("v", F.array(*[F.lit(x) for x in (0.0, 0.25, 0.5, 0.75, 1.0)]))
-    agg = long.groupBy("column_name").agg(
-        q.alias("_q"), F.avg(F.when(F.col("v") < below, 1.0).otherwise(0.0)).alias("share_below"))
-    return agg.select("column_name", *[F.col("_q")[i].alias(n) for i, n in
-                                       enumerate(("min", "q1", "median", "q3", "max"))],
-                      "share_below")
+    names = {"min": 0.0, "q1": 0.25, "median": 0.5, "q3": 0.75, "max": 1.0}
+    q = exact_quantiles(long, ["column_name"], "v", names)
+    share = long.groupBy("column_name").agg(
+        F.avg(F.when(F.col("v") < below, 1.0).otherwise(0.0)).alias("share_below"))
+    return q.join(share, "column_name").select("column_name", *names, "share_below")
 
 
 def yearly_growth(enriched: DataFrame, by: str = "StockCode") -> DataFrame:
@@ -300,12 +299,15 @@ def price_history(valid: DataFrame) -> DataFrame:
 
 def basket_size_by_month(invoices: DataFrame) -> DataFrame:
     """Invoices, mean lines, mean and median value per month of invoice time."""
-    src = invoices.where(F.col("invoice_time").isNotNull())
-    return src.groupBy(month_start(F.col("invoice_time")).alias("month")).agg(
+    src = (invoices.where(F.col("invoice_time").isNotNull())
+           .withColumn("month", month_start(F.col("invoice_time"))))
+    means = src.groupBy("month").agg(
         F.count(F.lit(1)).alias("invoices"),
         F.avg("lines").alias("mean_lines"),
-        F.avg(F.col("value").cast("double")).alias("mean_value"),
-        F.percentile(F.col("value").cast("double"), F.lit(0.5)).alias("median_value"))
+        F.avg(F.col("value").cast("double")).alias("mean_value"))
+    medians = exact_quantiles(src, ["month"], "value", {"median_value": 0.5})
+    return means.join(medians, "month").select(
+        "month", "invoices", "mean_lines", "mean_value", "median_value")
 
 
 def daily_running_total(enriched: DataFrame) -> DataFrame:
@@ -369,11 +371,11 @@ def late_arrivals(typed: DataFrame, listing: DataFrame, min_months: int = 2) ->
 def price_outliers(valid: DataFrame, factor: float = 3.0) -> DataFrame:
     """Lines priced more than ``factor`` times above or below the product median.
 
-    The exact median keeps one counter per distinct price of a product.
+    The exact median comes from distributed positions, so a product on a
+    large share of all lines is never gathered in one task.
     """
     lines = valid.where(F.col("StockCode").isNotNull())
-    medians = lines.groupBy("StockCode").agg(
-        F.percentile(F.col("UnitPrice").cast("double"), F.lit(0.5)).alias("median_price"))
+    medians = exact_quantiles(lines, ["StockCode"], "UnitPrice", {"median_price": 0.5})
     price = F.col("UnitPrice").cast("double")
     out = lines.join(medians, "StockCode").where(
         (price > F.col("median_price") * factor) | (price < F.col("median_price") / factor))

@@ -39,3 +39,36 @@ def with_ntile(df: DataFrame, n: int, order: list[Column], name: str = "bucket")
     bucket = F.when(pos < big, F.floor(pos / (q + 1)) + 1).otherwise(
         r + F.floor(F.try_divide(pos - big, q)) + 1)
     return with_position(df, order, "_pos").withColumn(name, bucket.cast("int")).drop("_pos")
+
+
+def exact_quantiles(df: DataFrame, by: list[str], value: str, quantiles: dict[str, float]) -> DataFrame:
+    """Exact quantiles of ``value`` per group, interpolated linearly.
+
+    For the n values of a group sorted ascending as x(0)..x(n-1), the
+    quantile q is read at position q * (n - 1), between its two neighbours.
+    Rows are ordered by (group, value) across the cluster with
+    ``with_position``; a group's first position is the smallest position
+    among its rows, and only the rows at the needed positions are kept, so
+    no group is ever held in one task or one buffer.  Nulls are ignored.
+    """
+    src = df.select(*[F.col(c) for c in by], F.col(value).cast("double").alias("_v")).where(
+        F.col("_v").isNotNull())
+    keys = [F.col(c).asc_nulls_first() for c in by]
+    ranked = with_position(src, [*keys, F.col("_v").asc()], "_pos")
+    # A group's rows hold consecutive positions: its start is their minimum.
+    starts = ranked.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_start"))
+    wanted = starts.select(*by, "_n", "_start", F.explode(F.array(*[
+        F.struct(F.lit(name).alias("name"), F.lit(float(q)).alias("q"))
+        for name, q in quantiles.items()])).alias("_q"))
+    at = F.col("_q.q") * (F.col("_n") - 1)
+    wanted = wanted.select(*by, "_q", "_start", F.floor(at).alias("_lo"), F.ceil(at).alias("_hi"),
+                           (at - F.floor(at)).alias("_frac"))
+    needed = wanted.select(*by, "_q", F.explode(F.array_distinct(F.array(
+        F.col("_start") + F.col("_lo"), F.col("_start") + F.col("_hi")))).alias("_pos"),
+        "_start", "_lo", "_hi", "_frac")
+    hit = needed.join(ranked.select("_pos", "_v"), "_pos")
+    lo_v = F.max(F.when(F.col("_pos") == F.col("_start") + F.col("_lo"), F.col("_v")))
+    hi_v = F.max(F.when(F.col("_pos") == F.col("_start") + F.col("_hi"), F.col("_v")))
+    per = hit.groupBy(*by, F.col("_q.name").alias("_name")).agg(
+        (lo_v + (hi_v - lo_v) * F.first("_frac")).alias("_x"))
+    return per.groupBy(*by).pivot("_name", list(quantiles)).agg(F.first("_x"))
