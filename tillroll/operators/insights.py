@@ -159,17 +159,21 @@ def invoice_summary(enriched: DataFrame) -> DataFrame:
 def distribution(valid: DataFrame, cols=("Quantity", "UnitPrice"), below: float = 10) -> DataFrame:
     """Exact min, quartiles, max and share below a threshold per column.
 
-    Quantiles interpolate linearly between neighbours and are read from
-    distributed positions, so no column's values are gathered in one place.
+    Quantiles interpolate linearly between neighbours.  The exact
+    percentile keeps one counter per distinct value (merged map-side), and
+    quantities and prices take few distinct values however many lines
+    there are; ``ranking.exact_quantiles`` is the fully distributed variant
+    for values that are nearly all distinct.
     """
     long = valid.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("v"))
         for c in cols])).alias("p")).select("p.*").where(F.col("v").isNotNull())
-    names = {"min": 0.0, "q1": 0.25, "median": 0.5, "q3": 0.75, "max": 1.0}
-    q = exact_quantiles(long, ["column_name"], "v", names)
-    share = long.groupBy("column_name").agg(
-        F.avg(F.when(F.col("v") < below, 1.0).otherwise(0.0)).alias("share_below"))
-    return q.join(share, "column_name").select("column_name", *names, "share_below")
+    q = F.percentile("v", F.array(*[F.lit(x) for x in (0.0, 0.25, 0.5, 0.75, 1.0)]))
+    agg = long.groupBy("column_name").agg(
+        q.alias("_q"), F.avg(F.when(F.col("v") < below, 1.0).otherwise(0.0)).alias("share_below"))
+    return agg.select("column_name", *[F.col("_q")[i].alias(n) for i, n in
+                                       enumerate(("min", "q1", "median", "q3", "max"))],
+                      "share_below")
 
 
 def yearly_growth(enriched: DataFrame, by: str = "StockCode") -> DataFrame:
@@ -298,7 +302,11 @@ def price_history(valid: DataFrame) -> DataFrame:
 
 
 def basket_size_by_month(invoices: DataFrame) -> DataFrame:
-    """Invoices, mean lines, mean and median value per month of invoice time."""
+    """Invoices, mean lines, mean and median value per month of invoice time.
+
+    Invoice values are nearly all distinct, so the exact median is read
+    from distributed positions rather than from a per-month value buffer.
+    """
     src = (invoices.where(F.col("invoice_time").isNotNull())
            .withColumn("month", month_start(F.col("invoice_time"))))
     means = src.groupBy("month").agg(
@@ -371,11 +379,12 @@ def late_arrivals(typed: DataFrame, listing: DataFrame, min_months: int = 2) ->
 def price_outliers(valid: DataFrame, factor: float = 3.0) -> DataFrame:
     """Lines priced more than ``factor`` times above or below the product median.
 
-    The exact median comes from distributed positions, so a product on a
-    large share of all lines is never gathered in one task.
+    The exact median keeps one counter per distinct price of a product
+    (merged map-side), bounded by the product's price points, not its lines.
     """
     lines = valid.where(F.col("StockCode").isNotNull())
-    medians = exact_quantiles(lines, ["StockCode"], "UnitPrice", {"median_price": 0.5})
+    medians = lines.groupBy("StockCode").agg(
+        F.percentile(F.col("UnitPrice").cast("double"), F.lit(0.5)).alias("median_price"))
     price = F.col("UnitPrice").cast("double")
     out = lines.join(medians, "StockCode").where(
         (price > F.col("median_price") * factor) | (price < F.col("median_price") / factor))
