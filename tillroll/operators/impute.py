@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.modes import global_mode_value, group_mode
+from tillroll.operators.modes import best_of_counts, group_mode
 
 
 def invoice_customer_mode(lines: DataFrame) -> DataFrame:
@@ -32,12 +32,20 @@ def fill_customer(lines: DataFrame, global_fallback: bool = True,
 
     Adds ``source_col`` (own, invoice, global or null).  With
     ``global_fallback=False`` lines that have no invoice value stay null.
+    Both modes are taken from the same count of lines per (invoice,
+    customer), null invoices included; the overall mode is a scalar
+    subquery, evaluated once on the cluster.
     """
-    modes = invoice_customer_mode(lines).select(
+    counts = (lines.where(F.col("CustomerID").isNotNull())
+              .groupBy("InvoiceNo", "CustomerID").agg(F.count(F.lit(1)).alias("_n")))
+    modes = best_of_counts(counts.where(F.col("InvoiceNo").isNotNull()), "CustomerID",
+                           ["InvoiceNo"]).select(
         "InvoiceNo", F.col("CustomerID").alias("_invoice_customer"))
+    overall = best_of_counts(counts.groupBy("CustomerID").agg(F.sum("_n").alias("_n")), "CustomerID")
     own = F.col("CustomerID")
     by_invoice = F.col("_invoice_customer")
-    fallback = global_mode_value(lines, "CustomerID") if global_fallback else F.lit(None).cast("bigint")
+    fallback = (overall.select("CustomerID").scalar() if global_fallback
+                else F.lit(None).cast("bigint"))
     out = lines.join(modes, on="InvoiceNo", how="left")
     return out.withColumns({
         source_col: (F.when(own.isNotNull(), F.lit("own"))
@@ -52,13 +60,22 @@ def fill_description(lines: DataFrame, nulls_vote: bool = True,
     """Fill Description from the product mode, else the global mode.
 
     With ``nulls_vote`` (the default) a product whose lines mostly lack a
-    description has a null mode, and its lines take the global mode.
+    description has a null mode, and its lines take the global mode.  Both
+    modes are taken from the same count of lines per (product,
+    description), nulls included.
     """
-    modes = group_mode(lines, "Description", ["StockCode"], nulls_vote=nulls_vote).select(
+    counts = lines.groupBy("StockCode", "Description").agg(F.count(F.lit(1)).alias("_n"))
+    voters = counts.where(F.col("StockCode").isNotNull())
+    if not nulls_vote:
+        voters = voters.where(F.col("Description").isNotNull())
+    modes = best_of_counts(voters, "Description", ["StockCode"]).select(
         "StockCode", F.col("Description").alias("_product_description"))
+    overall = best_of_counts(
+        counts.where(F.col("Description").isNotNull())
+        .groupBy("Description").agg(F.sum("_n").alias("_n")), "Description")
     own = F.col("Description")
     by_product = F.col("_product_description")
-    fallback = global_mode_value(lines, "Description")
+    fallback = overall.select("Description").scalar()
     out = lines.join(modes, on="StockCode", how="left")
     return out.withColumns({
         source_col: (F.when(own.isNotNull(), F.lit("own"))

@@ -27,6 +27,20 @@ def _best(value: str) -> Column:
     ))
 
 
+def best_of_counts(counts: DataFrame, value: str, by=(), count_col: str = "_n",
+                   count_name: str = "lines") -> DataFrame:
+    """Per group (or overall with no ``by``), the value with the highest count.
+
+    ``counts`` holds one row per (group, value) with its count.  Ties go to
+    the smallest value; a null value loses every tie.
+    """
+    by = list(by)
+    src = counts.withColumnRenamed(count_col, "_n") if count_col != "_n" else counts
+    best = src.groupBy(*by).agg(_best(value).alias("_best"))
+    return best.select(*by, F.col("_best.value").alias(value),
+                       (-F.col("_best.neg")).alias(count_name))
+
+
 def group_mode(df: DataFrame, value: str, by, nulls_vote: bool = False,
                count_name: str = "lines") -> DataFrame:
     """One row per group: its most frequent ``value`` and that line count.
