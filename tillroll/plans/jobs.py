@@ -47,8 +47,10 @@ def valid(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def enriched(spark: SparkSession, tables_dir: str, keep_sources: bool = False) -> DataFrame:
-    """The enriched lines in exact working types."""
-    return enrich_plan.enrich_exact(typed(spark, tables_dir), keep_sources=keep_sources)
+    """The enriched lines in exact working types (kept for a small input)."""
+    small = is_small(read_table(spark, tables_dir, LINES))
+    return keep_if_small(enrich_plan.enrich_exact(typed(spark, tables_dir), keep_sources=keep_sources),
+                         small)
 
 
 # ---------------------------------------------------------------- core
