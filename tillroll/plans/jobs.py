@@ -47,10 +47,8 @@ def valid(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def enriched(spark: SparkSession, tables_dir: str, keep_sources: bool = False) -> DataFrame:
-    """The enriched lines in exact working types (kept for a small input)."""
-    small = is_small(read_table(spark, tables_dir, LINES))
-    return keep_if_small(enrich_plan.enrich_exact(typed(spark, tables_dir), keep_sources=keep_sources),
-                         small)
+    """The enriched lines in exact working types."""
+    return enrich_plan.enrich_exact(typed(spark, tables_dir), keep_sources=keep_sources)
 
 
 # ---------------------------------------------------------------- core
@@ -67,7 +65,7 @@ def valid_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def enriched_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The published table: valid lines, filled, with calendar and metrics."""
-    return enrich_plan.enrich(typed(spark, tables_dir))
+    return enrich_plan.conform(enriched(spark, tables_dir))
 
 
 def _filled(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Tables of the landing area: exported lines (raw text plus the landed file
 # they came from), the listing of the landing folder, the load log, and
@@ -33,15 +34,17 @@ def spread(df: DataFrame) -> DataFrame:
     """Spread a scan that yields fewer partitions than the cluster has cores.
 
     A small table stored as one row group is read by one task, and all work
-    before the first shuffle would run there.  Such a table is at most a few
-    scan partitions (``spark.sql.files.maxPartitionBytes`` each), so the
-    spread copy is kept (memory, spilling to disk) and every branch of a job
-    reads it instead of rescanning and reshuffling the file.  Large tables
-    scan into many more partitions than cores, and then this changes nothing.
+    before the first shuffle would run there.  Large tables scan into many
+    more partitions than cores, and then this changes nothing.  Jobs keep
+    what they derive from a small table (``keep_if_small``) rather than the
+    raw text itself.
     """
     if is_small(df):
         cores = df.sparkSession.sparkContext.defaultParallelism
-        return df.repartition(cores).persist(StorageLevel.MEMORY_AND_DISK)
+        # Hash of the whole row: deterministic placement without the sort
+        # a round-robin repartition needs.
+        row_hash = F.xxhash64(*[F.col(f"`{c}`") for c in df.columns])
+        return df.repartition(cores, row_hash)
     return df
 
 
