@@ -54,7 +54,7 @@ PUBLISHED_EXACT: list[tuple[str, DataType]] = [
     for name, dtype in PUBLISHED
 ]
 
-# The original warehouse types: 32-bit ids and totals, float money.
+# The legacy warehouse types: 32-bit ids and totals, float money, for existing consumers.
 PUBLISHED_COMPAT: list[tuple[str, DataType]] = [
     (name, {"index": IntegerType(), "UnitPrice": FloatType(), "CustomerID": IntegerType(),
             "Product_Performance_TotalSales": FloatType(), "TotalQuantity": IntegerType(),

@@ -1,4 +1,4 @@
--- The published lines in the original warehouse types.
+-- The published lines in the legacy warehouse types.
 SELECT CAST("index" AS INTEGER) AS "index", InvoiceNo, StockCode, Description, Quantity, InvoiceDate,
   CAST(UnitPrice AS FLOAT) AS UnitPrice, CAST(CustomerID AS INTEGER) AS CustomerID, Country, Year, Month, MonthName,
   DayOfWeek, NameOfDay, CAST(Product_Performance_TotalSales AS FLOAT) AS Product_Performance_TotalSales,
