@@ -35,3 +35,36 @@ def test_restart_neither_loses_nor_doubles(spark, small_tables):
     second = rollups.run_to_upsert(again, ["day", "Country"], table, ckpt).read(spark)
     assert sorted(tuple(r) for r in second.collect()) == before
     assert first.agg(F.sum("lines")).first()[0] == second.agg(F.sum("lines")).first()[0]
+
+
+def test_late_copy_is_dropped_after_restart(spark):
+    import os
+
+    import pandas as pd
+
+    # Made-up lines; the third file repeats a line of the first.
+    cols = ["index", "InvoiceNo", "StockCode", "Description", "Quantity", "InvoiceDate",
+            "UnitPrice", "CustomerID", "Country", "source_file"]
+    first = [(1, "1001", "A1", "RED MUG", "6", "12/1/2021 8:26", "2.50", "101.0", "France", "a.csv"),
+             (2, "1001", "B2", None, "2", "12/1/2021 8:26", "1.00", None, "France", "a.csv")]
+    second = [(3, "1002", "C3", "LAMP", "1", "12/2/2021 9:00", "5.00", "102.0", "Spain", "b.csv")]
+    copy = [(1, "1001", "A1", "RED MUG", "6", "12/1/2021 8:26", "2.50", "101.0", "France", "retry/a.csv")]
+    root = tempfile.mkdtemp(prefix="stream-lines-")
+    table = os.path.join(root, "invoice_lines.parquet")
+    os.makedirs(table)
+
+    def land(name, rows):
+        pd.DataFrame(rows, columns=cols).astype({"index": "int64"}).to_parquet(
+            os.path.join(table, name), index=False)
+
+    land("part-0.parquet", first)
+    land("part-1.parquet", second)
+    work = tempfile.mkdtemp(prefix="stream-dedup-")
+    out, ckpt = f"{work}/out", f"{work}/ckpt"
+    rollups.run_to_files(rollups.distinct_lines(rollups.line_stream(spark, root)), out, ckpt)
+    assert spark.read.parquet(out).count() == 3
+    land("part-2.parquet", copy)
+    rollups.run_to_files(rollups.distinct_lines(rollups.line_stream(spark, root)), out, ckpt)
+    got = spark.read.parquet(out)
+    assert got.count() == 3
+    assert got.where("`index` = 1").count() == 1

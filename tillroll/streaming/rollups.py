@@ -27,11 +27,25 @@ STATE_STORE_CONF = {
 }
 
 
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.getFileStatus(hadoop_path).isDirectory()
+
+
 def line_stream(spark: SparkSession, tables_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """The invoice_lines table of a folder read as a stream, in table order."""
-    schema = spark.read.parquet(f"{tables_dir.rstrip('/')}/{LINES}.parquet").schema
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-            .option("pathGlobFilter", f"{LINES}.parquet").parquet(tables_dir))
+    """The invoice_lines table of a folder read as a stream, in file order.
+
+    The table may be a folder of Parquet files, which new files join as
+    they land, or a single Parquet file.
+    """
+    path = f"{tables_dir.rstrip('/')}/{LINES}.parquet"
+    schema = spark.read.parquet(path).schema
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    if _is_folder(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{LINES}.parquet").parquet(tables_dir)
 
 
 def _event_time(df: DataFrame) -> DataFrame:
