@@ -68,3 +68,33 @@ def test_late_copy_is_dropped_after_restart(spark):
     got = spark.read.parquet(out)
     assert got.count() == 3
     assert got.where("`index` = 1").count() == 1
+
+
+def test_late_lines_within_three_months_are_counted(spark):
+    import os
+
+    import pandas as pd
+
+    # Made-up lines: the second file arrives later and holds a line two months old.
+    cols = ["index", "InvoiceNo", "StockCode", "Description", "Quantity", "InvoiceDate",
+            "UnitPrice", "CustomerID", "Country", "source_file"]
+    march = [(1, "2001", "A1", "RED MUG", "2", "3/20/2022 10:00", "2.50", "101.0", "France", "m.csv"),
+             (2, "2002", "A1", "RED MUG", "1", "3/21/2022 10:00", "2.50", "101.0", "France", "m.csv")]
+    late = [(3, "1999", "B2", "LAMP", "4", "1/25/2022 9:00", "1.00", "102.0", "France", "l.csv")]
+    root = tempfile.mkdtemp(prefix="stream-late-")
+    table = os.path.join(root, "invoice_lines.parquet")
+    os.makedirs(table)
+
+    def land(name, rows):
+        pd.DataFrame(rows, columns=cols).astype({"index": "int64"}).to_parquet(
+            os.path.join(table, name), index=False)
+
+    land("part-0.parquet", march)
+    work = tempfile.mkdtemp(prefix="stream-late-out-")
+    args = (["day", "Country"], f"{work}/table", f"{work}/ckpt")
+    rollups.run_to_upsert(rollups.daily_country_sales(rollups.line_stream(spark, root)), *args)
+    land("part-1.parquet", late)
+    table_out = rollups.run_to_upsert(rollups.daily_country_sales(rollups.line_stream(spark, root)), *args)
+    got = {(str(r["day"]), r["Country"]): (r["lines"], r["sales"]) for r in table_out.read(spark).collect()}
+    assert got == {("2022-03-20", "France"): (1, 5.0), ("2022-03-21", "France"): (1, 2.5),
+                   ("2022-01-25", "France"): (1, 4.0)}
