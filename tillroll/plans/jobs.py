@@ -353,7 +353,7 @@ def slow_movers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- landing and publishing
 
-def _next_run_id(log: DataFrame) -> int:
+def next_run_id(log: DataFrame) -> int:
     """One past the largest run id in a load log (a single value)."""
     return int(log.agg(F.coalesce(F.max("run_id"), F.lit(0)) + 1).first()[0])
 
@@ -378,7 +378,7 @@ def landing_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = new_work_dir(spark, "ingest")
     log = read_table(spark, tables_dir, LOAD_LOG)
     return landing.ingest(read_lines(spark, tables_dir), read_table(spark, tables_dir, LISTING),
-                          log, f"{work}/staging", f"{work}/log", _next_run_id(log))
+                          log, f"{work}/staging", f"{work}/log", next_run_id(log))
 
 
 def publish_enriched(spark: SparkSession, tables_dir: str) -> DataFrame:

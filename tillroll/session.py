@@ -59,3 +59,21 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, uniquely named folder below the shared checkpoint folder."""
     base = shared_dir(spark).rstrip("/")
     return f"{base}/tillroll/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def _fs_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists on the file system the cluster uses for it."""
+    fs, hadoop_path = _fs_path(spark, path)
+    return bool(fs.exists(hadoop_path))
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path is a folder on the file system the cluster uses for it."""
+    fs, hadoop_path = _fs_path(spark, path)
+    return bool(fs.getFileStatus(hadoop_path).isDirectory())

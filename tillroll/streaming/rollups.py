@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.money import sales_value
 from tillroll.operators.clean import RAW_COLUMNS, type_lines, valid_sales
+from tillroll.session import is_folder
 from tillroll.sources.tables import LINES
 from tillroll.streaming.sinks import UpsertTable
 
@@ -27,13 +28,6 @@ STATE_STORE_CONF = {
 }
 
 
-def _is_folder(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.getFileStatus(hadoop_path).isDirectory()
-
-
 def line_stream(spark: SparkSession, tables_dir: str, files_per_batch: int = 1) -> DataFrame:
     """The invoice_lines table of a folder read as a stream, in file order.
 
@@ -43,7 +37,7 @@ def line_stream(spark: SparkSession, tables_dir: str, files_per_batch: int = 1)
     path = f"{tables_dir.rstrip('/')}/{LINES}.parquet"
     schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    if _is_folder(spark, path):
+    if is_folder(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{LINES}.parquet").parquet(tables_dir)
 
