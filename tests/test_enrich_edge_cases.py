@@ -140,3 +140,16 @@ def test_cell_typing(spark):
         (None, None, None, None),
         (-4, Decimal("0"), 20000001, "2023-12-31 23:59:00"),
     ]
+
+
+def test_timestamp_patterns(spark):
+    from tillroll.functions import date_part, parse_timestamp
+
+    df = spark.createDataFrame([("2022-03-04 10:15:00",), ("3/4/2022 10:15",), ("junk",)], "t string")
+    got = df.select(parse_timestamp("t", ["yyyy-MM-dd HH:mm:ss", "M/d/yyyy H:mm"]).cast("string").alias("a"),
+                    parse_timestamp("t").cast("string").alias("b"),
+                    date_part(parse_timestamp("t"), "NameOfDay").alias("c")).collect()
+    assert [tuple(r) for r in got] == [
+        ("2022-03-04 10:15:00", None, None),
+        ("2022-03-04 10:15:00", "2022-03-04 10:15:00", "Friday"),
+        (None, None, None)]

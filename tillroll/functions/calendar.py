@@ -19,6 +19,11 @@ def calendar_columns(ts: Column) -> dict[str, Column]:
     }
 
 
+def date_part(ts: Column, name: str) -> Column:
+    """One calendar part by name: Year, Month, MonthName, DayOfWeek or NameOfDay."""
+    return calendar_columns(ts)[name]
+
+
 def with_calendar(df: DataFrame, ts: str = "InvoiceDate") -> DataFrame:
     """Add the five calendar columns in one projection."""
     return df.withColumns(calendar_columns(F.col(ts)))

@@ -63,3 +63,22 @@ def parse_invoice_time(cell) -> Column:
 
     stamp = F.try_make_timestamp_ntz(part(2), part(0), part(1), part(3), part(4), F.lit(0))
     return F.when(text.rlike(INVOICE_TIME_PATTERN), stamp)
+
+
+def parse_timestamp(cell, fmt=None) -> Column:
+    """Parse text to a wall-clock TIMESTAMP_NTZ, null when it does not parse.
+
+    With no ``fmt`` the export format ``M/d/yyyy H:mm`` is read strictly
+    (``parse_invoice_time``).  ``fmt`` may name another Spark datetime
+    pattern, or a list of them tried in order.
+    """
+    if fmt is None:
+        return parse_invoice_time(cell)
+    patterns = [fmt] if isinstance(fmt, str) else list(fmt)
+    text = _text(cell)
+    return F.coalesce(*[F.try_to_timestamp(text, F.lit(p)).cast("timestamp_ntz") for p in patterns])
+
+
+def integer_id(cell) -> Column:
+    """A whole-number id written as ``17850.0`` or ``17850`` (see ``parse_customer``)."""
+    return parse_customer(cell)
