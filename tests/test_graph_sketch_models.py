@@ -196,3 +196,54 @@ def test_segments_and_churn_cover_customers(spark, small_tables):
     churn = jobs.churn_propensity(spark, small_tables).collect()
     assert {r["CustomerID"] for r in churn} == ids
     assert all(0.0 <= r["churn_probability"] <= 1.0 for r in churn)
+
+
+def _auc(scores, labels):
+    pairs = sorted(zip(scores, labels))
+    ranks, i = {}, 0
+    while i < len(pairs):
+        j = i
+        while j < len(pairs) and pairs[j][0] == pairs[i][0]:
+            j += 1
+        for k in range(i, j):
+            ranks[k] = (i + j + 1) / 2
+        i = j
+    pos = sum(1 for _, y in pairs if y)
+    neg = len(pairs) - pos
+    rank_sum = sum(ranks[k] for k, (_, y) in enumerate(pairs) if y)
+    return (rank_sum - pos * (pos + 1) / 2) / (pos * neg)
+
+
+def test_churn_scores_rank_held_out_behaviour(spark, medium_tables):
+    from tillroll.operators import customers
+
+    filled = jobs._filled(spark, medium_tables)
+    dated = filled.where(F.col("InvoiceDate").isNotNull())
+    last = dated.agg(F.max(F.to_date("InvoiceDate"))).first()[0]
+    cutoff = last.toordinal() - 120
+    as_of = F.date_sub(F.lit(last), 120)
+    past = dated.where(F.to_date("InvoiceDate") <= as_of)
+    scores = {r["CustomerID"]: r["churn_probability"]
+              for r in customers.churn_propensity(past, horizon_days=90).collect()}
+    came_back = {r[0] for r in dated.where(
+        (F.to_date("InvoiceDate") > as_of) & (F.to_date("InvoiceDate") <= F.date_add(as_of, 90))
+        & F.col("CustomerSource").isin("own", "invoice")).select("CustomerID").distinct().collect()}
+    ids = sorted(scores)
+    labels = [c not in came_back for c in ids]
+    assert 0 < sum(labels) < len(labels), cutoff
+    assert _auc([scores[c] for c in ids], labels) > 0.65
+
+
+def test_kmeans_segments_explain_variance(spark, medium_tables):
+    import numpy as np
+
+    rows = jobs.customer_segments_kmeans(spark, medium_tables).collect()
+    x = np.array([[np.log1p(r["recency_days"]), np.log1p(r["frequency"]), np.log1p(max(r["monetary"], 0))]
+                  for r in rows])
+    x = (x - x.mean(axis=0)) / x.std(axis=0)
+    seg = np.array([r["segment"] for r in rows])
+    total = ((x - x.mean(axis=0)) ** 2).sum()
+    within = sum(((x[seg == s] - x[seg == s].mean(axis=0)) ** 2).sum() for s in set(seg))
+    assert within < 0.5 * total
+    spend = [np.mean([r["monetary"] for r in rows if r["segment"] == s]) for s in sorted(set(seg))]
+    assert spend == sorted(spend, reverse=True)
