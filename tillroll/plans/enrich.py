@@ -1,9 +1,10 @@
 """The enrichment job: typed lines in, the 19 published columns out.
 
-Plan shape: the valid lines feed four aggregations (invoice customer mode,
-product description mode, product performance, and two one-row global modes
-used as scalar subqueries), then three left joins attach the lookups to
-every line.  Each aggregation reads only the columns it needs from the scan
+Plan shape: the valid lines feed three aggregations (lines per invoice and
+customer, lines per product and description, product performance); the
+overall modes are scalar subqueries over the first two.  Complete lines pass
+by, lines missing a customer or a description are joined to the two mode
+lookups, and every line is joined to its product metrics.  Each aggregation reads only the columns it needs from the scan
 and combines map-side; the lookups have one row per group, so adaptive
 execution broadcasts them when they are measured small and otherwise falls
 back to a sort-merge join with skew splitting.
@@ -20,7 +21,7 @@ from tillroll.functions.calendar import with_calendar
 from tillroll.functions.money import DEFAULT_COST_RATIO
 from tillroll.functions.tiers import TIER_LABELS
 from tillroll.operators.clean import valid_sales
-from tillroll.operators.impute import fill_customer, fill_description
+from tillroll.operators.impute import fill_both
 from tillroll.operators.performance import PRODUCT_KEY, product_performance
 
 # The published columns and the types reports see.
@@ -81,7 +82,7 @@ def enrich_exact(typed: DataFrame, cost_ratio=DEFAULT_COST_RATIO, labels=TIER_LA
     """
     valid = with_calendar(valid_sales(typed))
     performance = product_performance(valid, cost_ratio=cost_ratio, labels=labels)
-    lines = fill_description(fill_customer(valid))
+    lines = fill_both(valid)
     joined = lines.join(performance, on=list(PRODUCT_KEY), how="left")
     rename = {"Product_Performance_TotalSales": "TotalSales"}
     columns = [F.col(rename.get(name, name)).cast(dtype).alias(name)

@@ -111,8 +111,7 @@ def description_fill(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def imputation_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid lines per column and fill source."""
-    lines = impute.fill_description(_filled(spark, tables_dir))
-    return quality.imputation_audit(lines)
+    return quality.imputation_audit(impute.fill_both(valid(spark, tables_dir)))
 
 
 def calendar_features(spark: SparkSession, tables_dir: str) -> DataFrame:
