@@ -153,3 +153,13 @@ def test_timestamp_patterns(spark):
         ("2022-03-04 10:15:00", None, None),
         ("2022-03-04 10:15:00", "2022-03-04 10:15:00", "Friday"),
         (None, None, None)]
+
+
+def test_command_line_runs_a_job(spark, small_tables):
+    import tempfile
+
+    from tillroll.__main__ import find_job, main
+
+    out = tempfile.mkdtemp(prefix="cli-") + "/out"
+    main(["sales_by_country", small_tables, out])
+    assert spark.read.parquet(out).count() == find_job("sales_by_country")(spark, small_tables).count()

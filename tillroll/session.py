@@ -21,15 +21,18 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", app_name: str = "tillroll",
+def build_session(master: str | None = None, app_name: str = "tillroll",
                   shuffle_partitions: int | None = None,
                   checkpoint_dir: str | None = None,
                   extra: dict | None = None) -> SparkSession:
     """Create or get a session with the settings the jobs expect.
 
-    ``checkpoint_dir`` is applied only when the cluster has not named one.
+    ``master`` is left to ``spark-submit`` when not given.  ``checkpoint_dir``
+    is applied only when the cluster has not named one.
     """
-    builder = SparkSession.builder.master(master).appName(app_name)
+    builder = SparkSession.builder.appName(app_name)
+    if master:
+        builder = builder.master(master)
     builder = builder.config("spark.ui.enabled", "false")
     builder = builder.config("spark.ui.showConsoleProgress", "false")
     for key, value in RECOMMENDED_CONF.items():
