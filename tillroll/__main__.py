@@ -1,6 +1,6 @@
 """Run a named job and write its result.
 
-    spark-submit -m tillroll JOB TABLES_DIR OUTPUT [--format parquet] [--mode overwrite]
+    spark-submit --py-files tillroll.zip tillroll/__main__.py JOB TABLES_DIR OUTPUT [--format parquet]
     python -m tillroll JOB TABLES_DIR OUTPUT
 
 JOB is any job of ``tillroll.plans.jobs``, ``tillroll.plans.building_blocks``
