@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.calendar import month_start
@@ -46,17 +46,31 @@ def heavy_hitters(valid: DataFrame, share: float = 0.01, key: str = "StockCode")
         key, F.col("_n").cast("double").alias("est_lines"))
 
 
+def seeded_draw(seed: int, *identity) -> Column:
+    """A uniform number in [0, 1) from a hash of the seed and a row identity.
+
+    The same row and seed always draw the same number, wherever the row
+    sits after a shuffle.
+    """
+    bits = F.pmod(F.xxhash64(F.lit(seed), *identity), F.lit(1 << 53))
+    return bits.cast("double") / float(1 << 53)
+
+
 def stratified_sample(valid: DataFrame, fraction: float = 0.01, seed: int = 42,
-                      by: str = "Country") -> DataFrame:
+                      by: str = "Country", identity=None) -> DataFrame:
     """A Bernoulli ``fraction`` sample per stratum, never leaving a stratum empty.
 
-    Every line draws a uniform number from a seeded generator and is kept
-    below ``fraction``; in a stratum where no line was kept, its line with
-    the smallest draw is kept instead.  Null forms its own stratum.  The
+    Every line draws a uniform number and is kept below ``fraction``; in a
+    stratum where no line was kept, its line with the smallest draw is kept
+    instead.  Null forms its own stratum.  With ``identity`` columns that
+    tell rows apart (such as the file and row position a line was read
+    from), draws depend only on the seed and the row, so the same seed gives
+    the same rows in any run; without them a seeded generator is used.  The
     per-stratum minimum is an aggregation (one row per stratum), so no
     stratum is ever gathered into one task.
     """
-    drawn = valid.withColumn("_u", F.rand(seed))
+    draw = seeded_draw(seed, *identity) if identity else F.rand(seed)
+    drawn = valid.withColumn("_u", draw)
     lowest = drawn.groupBy(by).agg(F.min("_u").alias("_min"))
     joined = drawn.join(lowest, drawn[by].eqNullSafe(lowest[by])).drop(lowest[by])
     keep = (F.col("_u") < fraction) | ((F.col("_u") == F.col("_min")) & (F.col("_min") >= fraction))

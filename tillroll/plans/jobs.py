@@ -420,8 +420,17 @@ def heavy_hitter_products(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stratified_line_sample(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
-    """A one percent sample of valid lines per country."""
-    return for_report(sketches.stratified_sample(valid(spark, tables_dir), seed=seed))
+    """A one percent sample of valid lines per country.
+
+    Each line draws from its stored position (file and row index), so the
+    same seed selects the same lines in every run, copies included.
+    """
+    scan = read_table(spark, tables_dir, LINES)
+    located = scan.select("*", F.col("_metadata.file_path").alias("_file"),
+                          F.col("_metadata.row_index").alias("_row"))
+    lines = clean.valid_sales(clean.type_lines(located))
+    sample = sketches.stratified_sample(lines, seed=seed, identity=[F.col("_file"), F.col("_row")])
+    return for_report(sample.drop("_file", "_row"))
 
 
 def customer_rfm_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
