@@ -4,10 +4,11 @@ Plan shape: the valid lines feed three aggregations (lines per invoice and
 customer, lines per product and description, product performance); the
 overall modes are scalar subqueries over the first two.  Complete lines pass
 by, lines missing a customer or a description are joined to the two mode
-lookups, and every line is joined to its product metrics.  Each aggregation reads only the columns it needs from the scan
-and combines map-side; the lookups have one row per group, so adaptive
-execution broadcasts them when they are measured small and otherwise falls
-back to a sort-merge join with skew splitting.
+lookups, and every line is joined to its product metrics.  Each
+aggregation reads only the columns it needs from the scan and combines
+map-side; the lookups have one row per group, so adaptive execution
+broadcasts them when they are measured small and otherwise falls back to a
+sort-merge join with skew splitting.
 """
 
 from __future__ import annotations
