@@ -54,3 +54,23 @@ def test_exact_quantiles_match_numpy(spark):
     for g, values in groups.items():
         for name, q in qs.items():
             assert abs(got[g][name] - float(np.quantile(values, q))) < 1e-9, (g, name)
+
+
+def test_group_ntile_matches_per_group_split(spark):
+    from tillroll.operators.ranking import with_group_ntile
+
+    rows = _rows(611, seed=11)
+    df = spark.createDataFrame(rows, "id long, g string, v double").repartition(4)
+    got = {r["id"]: r["bucket"] for r in
+           with_group_ntile(df, 4, ["g"], [F.col("v").desc(), F.col("id").asc()]).collect()}
+    want = {}
+    for g in {r[1] for r in rows}:
+        order = [r[0] for r in sorted((r for r in rows if r[1] == g), key=lambda r: (-r[2], r[0]))]
+        n = len(order)
+        sizes = [n // 4 + (1 if b < n % 4 else 0) for b in range(4)]
+        pos = 0
+        for b, size in enumerate(sizes, start=1):
+            for i in order[pos:pos + size]:
+                want[i] = b
+            pos += size
+    assert got == want

@@ -390,3 +390,17 @@ def price_outliers(valid: DataFrame, factor: float = 3.0) -> DataFrame:
         (price > F.col("median_price") * factor) | (price < F.col("median_price") / factor))
     return out.select("index", "StockCode", price.alias("UnitPrice"), "median_price",
                       (price / F.col("median_price")).alias("ratio"))
+
+
+def returns_by_month(typed: DataFrame, by: str = "Country") -> DataFrame:
+    """Cancellation lines, quantity and value returned per group and month.
+
+    A return is a line of a ``C`` invoice with a negative quantity; its
+    value counts when the unit price is known.
+    """
+    lines = (typed.where(F.col("InvoiceNo").startswith("C") & (F.col("Quantity") < 0))
+             .where(F.col(by).isNotNull() & F.col("InvoiceDate").isNotNull()))
+    return lines.groupBy(by, month_start(F.col("InvoiceDate")).alias("month")).agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.sum(-F.col("Quantity").cast("bigint")).alias("returned_quantity"),
+        F.coalesce(F.sum(-sales_value()), F.lit(0)).alias("returned_value"))

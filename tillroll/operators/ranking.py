@@ -72,3 +72,30 @@ def exact_quantiles(df: DataFrame, by: list[str], value: str, quantiles: dict[st
     per = hit.groupBy(*by, F.col("_q.name").alias("_name")).agg(
         (lo_v + (hi_v - lo_v) * F.first("_frac")).alias("_x"))
     return per.groupBy(*by).pivot("_name", list(quantiles)).agg(F.first("_x"))
+
+
+def with_group_ntile(df: DataFrame, n: int, by: list[str], order: list[Column],
+                     name: str = "bucket") -> DataFrame:
+    """``ntile(n)`` within each group of ``by``, without one task per group.
+
+    Rows are ordered by (group, order) across the cluster; a group's rows
+    hold consecutive positions, so each row's place in its group is its
+    position minus the group's smallest one, and the group size is a plain
+    count.  A group holding most rows is spread like any other.
+    """
+    keys = [F.col(c).asc_nulls_first() for c in by]
+    ranked = with_position(df, [*keys, *order], "_pos")
+    renamed = {c: f"_g{i}" for i, c in enumerate(by)}
+    groups = ranked.groupBy(*by).agg(F.count(F.lit(1)).alias("_size"), F.min("_pos").alias("_start"))
+    groups = groups.select(*[F.col(c).alias(renamed[c]) for c in by], "_size", "_start")
+    cond = F.lit(True)
+    for c in by:
+        cond = cond & F.col(c).eqNullSafe(F.col(renamed[c]))
+    joined = ranked.join(groups, cond).drop(*renamed.values())
+    pos = F.col("_pos") - F.col("_start")
+    q, r = F.floor(F.col("_size") / n), F.col("_size") % n
+    big = r * (q + 1)
+    bucket = F.when(pos < big, F.floor(pos / (q + 1)) + 1).otherwise(
+        r + F.floor(F.try_divide(pos - big, q)) + 1)
+    return joined.withColumn(name, bucket.cast("int")).drop("_pos", "_size", "_start")
+

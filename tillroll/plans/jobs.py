@@ -453,3 +453,13 @@ def churn_propensity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def demand_forecast_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Learned forecast of the last three months from the months before."""
     return forecast.learned_forecast(enriched(spark, tables_dir))
+
+
+def returns_by_country_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cancellation lines, quantity and value returned per country and month."""
+    return for_report(insights.returns_by_month(typed(spark, tables_dir)))
+
+
+def customer_value_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers in equal-count spending bands within each country."""
+    return for_report(customers.value_bands(_filled(spark, tables_dir)))
