@@ -98,3 +98,21 @@ def test_late_lines_within_three_months_are_counted(spark):
     got = {(str(r["day"]), r["Country"]): (r["lines"], r["sales"]) for r in table_out.read(spark).collect()}
     assert got == {("2022-03-20", "France"): (1, 5.0), ("2022-03-21", "France"): (1, 2.5),
                    ("2022-01-25", "France"): (1, 4.0)}
+
+
+def test_upsert_compaction_keeps_latest_rows(spark):
+    from tillroll.streaming.sinks import UpsertTable
+
+    # Made-up keyed totals arriving in three micro-batches.
+    table = UpsertTable(tempfile.mkdtemp(prefix="upsert-") + "/t", ["k"])
+    schema = "k string, total long"
+    table.write_batch(spark.createDataFrame([("a", 1), ("b", 2)], schema), 0)
+    table.write_batch(spark.createDataFrame([("a", 5)], schema), 1)
+    assert table.compact(spark) == 1
+    table.write_batch(spark.createDataFrame([("b", 7), ("c", 3)], schema), 2)
+    got = {r["k"]: r["total"] for r in table.read(spark).collect()}
+    assert got == {"a": 5, "b": 7, "c": 3}
+    table.write_batch(spark.createDataFrame([("b", 9)], schema), 2)
+    assert {r["k"]: r["total"] for r in table.read(spark).collect()} == {"a": 5, "b": 9}
+    assert table.compact(spark) == 2
+    assert {r["k"]: r["total"] for r in table.read(spark).collect()} == {"a": 5, "b": 9}
