@@ -14,10 +14,16 @@ from tillroll.session import new_work_dir
 from tillroll.streaming import rollups
 
 
+def _state_partitions(spark: SparkSession) -> int:
+    """State store partitions for a new query: one per core of the cluster."""
+    return spark.sparkContext.defaultParallelism
+
+
 def _upsert(spark, tables_dir, name, build, keys) -> DataFrame:
     work = new_work_dir(spark, name)
     stream = build(rollups.line_stream(spark, tables_dir))
-    table = rollups.run_to_upsert(stream, keys, f"{work}/table", f"{work}/checkpoint")
+    table = rollups.run_to_upsert(stream, keys, f"{work}/table", f"{work}/checkpoint",
+                                  state_partitions=_state_partitions(spark))
     return table.read(spark)
 
 
@@ -45,5 +51,6 @@ def stream_dedup_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each distinct raw line once, from the stream."""
     work = new_work_dir(spark, "stream-dedup")
     stream = rollups.distinct_lines(rollups.line_stream(spark, tables_dir))
-    rollups.run_to_files(stream, f"{work}/table", f"{work}/checkpoint")
+    rollups.run_to_files(stream, f"{work}/table", f"{work}/checkpoint",
+                         state_partitions=_state_partitions(spark))
     return spark.read.parquet(f"{work}/table").select(*RAW_COLUMNS)

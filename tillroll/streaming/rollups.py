@@ -91,25 +91,43 @@ def distinct_lines(raw: DataFrame) -> DataFrame:
     return raw.select(*RAW_COLUMNS).dropDuplicates(list(RAW_COLUMNS))
 
 
+def _start(stream_writer, spark: SparkSession, state_partitions: int | None):
+    """Start a query; ``state_partitions`` sets its state store partitions.
+
+    A stateful query fixes its partition count from the session setting when
+    it first starts (later restarts keep the checkpoint's count), so the
+    setting is applied just for the start and then restored.
+    """
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    if state_partitions:
+        spark.conf.set(key, str(state_partitions))
+    try:
+        return stream_writer.start()
+    finally:
+        spark.conf.set(key, previous)
+
+
 def run_to_upsert(stream: DataFrame, keys, target: str, checkpoint: str,
-                  available_now: bool = True):
+                  available_now: bool = True, state_partitions: int | None = None):
     """Run an aggregation in update mode into an ``UpsertTable``; returns the table."""
     table = UpsertTable(target, keys)
     query = (stream.writeStream.outputMode("update").foreachBatch(table.write_batch)
              .option("checkpointLocation", checkpoint))
     query = query.trigger(availableNow=True) if available_now else query
-    handle = query.start()
+    handle = _start(query, stream.sparkSession, state_partitions)
     if available_now:
         handle.awaitTermination()
     return table
 
 
-def run_to_files(stream: DataFrame, target: str, checkpoint: str, available_now: bool = True):
+def run_to_files(stream: DataFrame, target: str, checkpoint: str, available_now: bool = True,
+                 state_partitions: int | None = None):
     """Run an append-only stream into Parquet files (exactly once via the checkpoint)."""
     query = (stream.writeStream.outputMode("append").format("parquet")
              .option("path", target).option("checkpointLocation", checkpoint))
     query = query.trigger(availableNow=True) if available_now else query
-    handle = query.start()
+    handle = _start(query, stream.sparkSession, state_partitions)
     if available_now:
         handle.awaitTermination()
     return handle
