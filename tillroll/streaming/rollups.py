@@ -5,7 +5,8 @@ Each builder turns a stream of raw lines into a streaming DataFrame; the
 nor double-counts lines.  Aggregations are Spark's own stateful operators:
 event-time windows with a watermark where state can expire, plain keyed
 state where a total runs forever.  Run them with the RocksDB state store
-(``STATE_STORE_CONF``) when keys are many.
+(``STATE_STORE_CONF``) when keys are many, and give ``state_partitions`` to
+size the state for the cluster on the first start.
 """
 
 from __future__ import annotations
