@@ -153,7 +153,15 @@ def link_similar(docs: DataFrame, size: int = 5) -> DataFrame:
             .select(F.col("a.node").alias("u"), F.col("b.node").alias("v")).distinct()
             .join(star, ["u", "v"], "left_anti"))
     more = _links(rest, texts, size)
-    groups = connected_components(links.unionByName(more)) if not more.isEmpty() else groups
+    # Joined groups are found on the groups' names, a much smaller graph.
+    name = groups.select("node", "label")
+    bridges = (more.join(name.withColumnRenamed("node", "u").withColumnRenamed("label", "a"), "u", "left")
+               .join(name.withColumnRenamed("node", "v").withColumnRenamed("label", "b"), "v", "left")
+               .select(F.coalesce("a", "u").alias("u"), F.coalesce("b", "v").alias("v")))
+    if not more.isEmpty():
+        joined = connected_components(bridges).select(F.col("node").alias("label"), F.col("label").alias("_joined"))
+        nodes = groups.unionByName(joined.select(F.col("label").alias("node"), "label")).dropDuplicates(["node"])
+        groups = nodes.join(joined, "label", "left").select("node", F.coalesce("_joined", "label").alias("label"))
     own = table.select("doc_id", "node", "n").join(groups, "node", "left").withColumn(
         "group", F.coalesce("label", "node"))
     first = own.where("group is not null").groupBy("group").agg(F.min("doc_id").alias("first"))
