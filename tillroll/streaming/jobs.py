@@ -34,7 +34,8 @@ def stream_daily_country_sales(spark: SparkSession, tables_dir: str) -> DataFram
 
 def stream_hourly_window_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Streaming hourly windows of lines, invoices and sales."""
-    return _upsert(spark, tables_dir, "stream-hourly", rollups.hourly_window_counts, ["window_start"])
+    return rollups.hourly_counts(_upsert(
+        spark, tables_dir, "stream-hourly", rollups.hourly_invoices, ["window_start", "InvoiceNo"]))
 
 
 def stream_customer_running_spend(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,11 +2,10 @@
 
 Each builder turns a stream of raw lines into a streaming DataFrame; the
 ``run_*`` helpers start it with a checkpoint so that a restart neither loses
-nor double-counts lines.  Aggregations are Spark's own stateful operators:
-event-time windows with a watermark where state can expire, plain keyed
-state where a total runs forever.  Run them with the RocksDB state store
-(``STATE_STORE_CONF``) when keys are many, and give ``state_partitions`` to
-size the state for the cluster on the first start.
+nor double-counts lines.  Aggregations are Spark's own stateful operators
+without a watermark, since files may land in any order: no line is too late to
+count.  State is kept in the RocksDB store, on disk beyond its cache; give
+``state_partitions`` to size it for the cluster on the first start.
 """
 
 from __future__ import annotations
@@ -20,16 +19,13 @@ from tillroll.session import is_folder
 from tillroll.sources.tables import LINES
 from tillroll.streaming.sinks import UpsertTable
 
-# Lines may land up to three calendar months after their invoice day.
-LATE_ALLOWANCE = "93 days"
-
 STATE_STORE_CONF = {
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
-def line_stream(spark: SparkSession, tables_dir: str, files_per_batch: int = 1) -> DataFrame:
+def line_stream(spark: SparkSession, tables_dir: str, files_per_batch: int = 64) -> DataFrame:
     """The invoice_lines table of a folder read as a stream, in file order.
 
     The table may be a folder of Parquet files, which new files join as
@@ -37,35 +33,36 @@ def line_stream(spark: SparkSession, tables_dir: str, files_per_batch: int = 1)
     """
     path = f"{tables_dir.rstrip('/')}/{LINES}.parquet"
     schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    reader = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+              .option("maxFileAge", "36500d"))
     if is_folder(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{LINES}.parquet").parquet(tables_dir)
 
 
-def _event_time(df: DataFrame) -> DataFrame:
-    return (df.where(F.col("InvoiceDate").isNotNull())
-            .withColumn("event_time", F.col("InvoiceDate").cast("timestamp")))
+def _dated_sales(raw: DataFrame) -> DataFrame:
+    return valid_sales(type_lines(raw)).where(F.col("InvoiceDate").isNotNull())
 
 
 def daily_country_sales(raw: DataFrame) -> DataFrame:
-    """Valid lines and sales per (day, Country), late lines included."""
-    lines = _event_time(valid_sales(type_lines(raw))).where(F.col("Country").isNotNull())
-    agg = (lines.withWatermark("event_time", LATE_ALLOWANCE)
-           .groupBy(F.window("event_time", "1 day").alias("w"), "Country")
-           .agg(F.count(F.lit(1)).alias("lines"), F.sum(sales_value()).cast("double").alias("sales")))
-    return agg.select(F.to_date(F.col("w.start")).alias("day"), "Country", "lines", "sales")
+    """Valid lines and sales per (day, Country), however late a line arrives."""
+    lines = _dated_sales(raw).where(F.col("Country").isNotNull())
+    return lines.groupBy(F.to_date("InvoiceDate").alias("day"), "Country").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum(sales_value()).cast("double").alias("sales"))
+
+
+def hourly_invoices(raw: DataFrame) -> DataFrame:
+    """Lines and sales per clock hour and invoice, from which ``hourly_counts`` reads the hours."""
+    hour = F.date_trunc("hour", F.col("InvoiceDate").cast("timestamp")).alias("window_start")
+    return _dated_sales(raw).groupBy(hour, "InvoiceNo").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum(sales_value()).alias("sales"))
 
 
-def hourly_window_counts(raw: DataFrame) -> DataFrame:
-    """Lines, distinct invoices and sales per one-hour event-time window."""
-    lines = _event_time(valid_sales(type_lines(raw)))
-    agg = (lines.withWatermark("event_time", LATE_ALLOWANCE)
-           .groupBy(F.window("event_time", "1 hour").alias("w"))
-           .agg(F.count(F.lit(1)).alias("lines"),
-                F.size(F.collect_set("InvoiceNo")).cast("bigint").alias("invoices"),
-                F.sum(sales_value()).cast("double").alias("sales")))
-    return agg.select(F.col("w.start").alias("window_start"), "lines", "invoices", "sales")
+def hourly_counts(invoices: DataFrame) -> DataFrame:
+    """Lines, distinct invoices and sales per hour."""
+    return invoices.groupBy("window_start").agg(
+        F.sum("lines").alias("lines"), F.count("InvoiceNo").alias("invoices"),
+        F.sum("sales").cast("double").alias("sales"))
 
 
 def customer_running_spend(raw: DataFrame) -> DataFrame:
@@ -97,16 +94,20 @@ def _start(stream_writer, spark: SparkSession, state_partitions: int | None):
 
     A stateful query fixes its partition count from the session setting when
     it first starts (later restarts keep the checkpoint's count), so the
-    setting is applied just for the start and then restored.
+    setting is applied just for the start and then restored.  So is the
+    state store.
     """
-    key = "spark.sql.shuffle.partitions"
-    previous = spark.conf.get(key)
+    wanted = dict(STATE_STORE_CONF)
     if state_partitions:
-        spark.conf.set(key, str(state_partitions))
+        wanted["spark.sql.shuffle.partitions"] = str(state_partitions)
+    previous = {key: spark.conf.get(key) for key in wanted}
+    for key, value in wanted.items():
+        spark.conf.set(key, value)
     try:
         return stream_writer.start()
     finally:
-        spark.conf.set(key, previous)
+        for key, value in previous.items():
+            spark.conf.set(key, value)
 
 
 def run_to_upsert(stream: DataFrame, keys, target: str, checkpoint: str,
