@@ -258,7 +258,7 @@ def dashboard_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sink_overwrite(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the published lines as a plain Parquet table, replacing it, and read it back."""
     target = new_work_dir(spark, "sink-overwrite")
-    enrich_plan.enrich(jobs.typed(spark, tables_dir)).write.mode("overwrite").parquet(target)
+    publish(enrich_plan.enrich(jobs.typed(spark, tables_dir)), target, partition_by=None)
     return spark.read.parquet(target)
 
 
