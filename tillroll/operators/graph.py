@@ -124,12 +124,10 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12,
         if i % check_every == 0:
             change = (new.join(ranks.withColumnRenamed("rank", "_old"), "node")
                       .agg(F.sum(F.abs(F.col("rank") - F.col("_old")))).first()[0])
-            ranks = new
             if change is None or change < tol:
-                break
-        else:
-            ranks = new
-    return ranks
+                return new
+        ranks = new
+    raise RuntimeError(f"ranks did not settle in {max_iter} rounds")
 
 
 def product_pagerank(valid: DataFrame, max_basket: int = 500) -> DataFrame:

@@ -2,21 +2,19 @@
 
 Sales, quantity and margin come from one aggregation with partial
 aggregation, so the input shrinks to one row per key before the shuffle.
-Tiers are ``ntile(3)`` over each (Year, Country), computed after
-aggregating: a window partition holds one row per product of that year and
-country, bounded by the catalogue rather than by the number of lines.  Both
-tier windows share one partitioning, so they cost a single shuffle.
+Tiers are thirds of each (Year, Country), computed after aggregating from
+each product's position in the whole order, so that a country with most of
+the products is spread over the cluster like any other.
 """
 
 from __future__ import annotations
 
-from decimal import Decimal
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import DEFAULT_COST_RATIO, cost_price, profit_margin, sales_value
 from tillroll.functions.tiers import TIER_LABELS, tier_label
+from tillroll.operators.ranking import with_group_ntile
 
 PRODUCT_KEY = ("StockCode", "Year", "Country")
 TIER_WITHIN = ("Year", "Country")
@@ -55,10 +53,10 @@ def profit_summary(lines: DataFrame, key=PRODUCT_KEY, cost_ratio=DEFAULT_COST_RA
     )
 
 
-def tier_bucket(metric: str, within=TIER_WITHIN, tiebreak: str = "StockCode") -> Column:
-    """``ntile(3)`` by descending metric within groups, ties by ascending key, nulls last."""
-    w = Window.partitionBy(*within).orderBy(F.col(metric).desc(), F.col(tiebreak).asc_nulls_last())
-    return F.ntile(3).over(w)
+def with_tier_bucket(df: DataFrame, metric: str, within=TIER_WITHIN, tiebreak: str = "StockCode") -> DataFrame:
+    """Add ``bucket``: thirds by descending metric within groups, ties by ascending key, nulls last."""
+    order = [F.col(metric).desc(), F.col(tiebreak).asc_nulls_last()]
+    return with_group_ntile(df, 3, list(within), order)
 
 
 def tier(df: DataFrame, metric: str, label_col: str, within=TIER_WITHIN,
@@ -67,7 +65,7 @@ def tier(df: DataFrame, metric: str, label_col: str, within=TIER_WITHIN,
     src = df
     for key in within:
         src = src.where(F.col(key).isNotNull())
-    out = src.withColumn("bucket", tier_bucket(metric, within, tiebreak))
+    out = with_tier_bucket(src, metric, within, tiebreak)
     return out.withColumn(label_col, tier_label(F.col("bucket"), labels))
 
 
@@ -91,16 +89,11 @@ def product_performance(lines: DataFrame, cost_ratio=DEFAULT_COST_RATIO,
     """
     agg = product_aggregates(lines, cost_ratio=cost_ratio)
     in_scope = agg.where(F.col("Year").isNotNull() & F.col("Country").isNotNull())
-    by_sales = in_scope.withColumn(
-        "SalesCategory_in_sales_final", tier_label(tier_bucket("TotalSales"), labels))
+    by_sales = with_tier_bucket(in_scope, "TotalSales").withColumn(
+        "SalesCategory_in_sales_final", tier_label(F.col("bucket"), labels)).drop("bucket")
     full = by_sales.where(F.col("StockCode").isNotNull())
-    by_margin = full.withColumn(
-        "ProfitCategory", tier_label(tier_bucket("AvgProfitMargin"), labels))
+    by_margin = with_tier_bucket(full, "AvgProfitMargin").withColumn(
+        "ProfitCategory", tier_label(F.col("bucket"), labels))
     return by_margin.select(*PRODUCT_KEY, "TotalSales", "TotalQuantity", "AvgProfitMargin",
                             "SalesCategory_in_sales_final", "ProfitCategory")
 
-
-def per_product_cost_ratio(low: int = 60, spread: int = 30) -> Column:
-    """A varying cost ratio for what-if margins: (low + code % spread) / 100."""
-    code = F.regexp_extract(F.col("StockCode"), r"([0-9]+)", 1).try_cast("bigint")
-    return ((F.lit(low) + code % spread) * F.lit(Decimal("0.01"))).cast("decimal(10,4)")

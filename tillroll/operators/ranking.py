@@ -81,7 +81,8 @@ def with_group_ntile(df: DataFrame, n: int, by: list[str], order: list[Column],
     Rows are ordered by (group, order) across the cluster; a group's rows
     hold consecutive positions, so each row's place in its group is its
     position minus the group's smallest one, and the group size is a plain
-    count.  A group holding most rows is spread like any other.
+    count.  A group holding most rows is spread like any other.  The table of
+    group sizes is broadcast, so use this for few groups, such as countries.
     """
     keys = [F.col(c).asc_nulls_first() for c in by]
     ranked = with_position(df, [*keys, *order], "_pos")
@@ -91,7 +92,7 @@ def with_group_ntile(df: DataFrame, n: int, by: list[str], order: list[Column],
     cond = F.lit(True)
     for c in by:
         cond = cond & F.col(c).eqNullSafe(F.col(renamed[c]))
-    joined = ranked.join(groups, cond).drop(*renamed.values())
+    joined = ranked.join(F.broadcast(groups), cond).drop(*renamed.values())
     pos = F.col("_pos") - F.col("_start")
     q, r = F.floor(F.col("_size") / n), F.col("_size") % n
     big = r * (q + 1)

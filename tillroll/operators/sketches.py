@@ -71,7 +71,8 @@ def stratified_sample(valid: DataFrame, fraction: float = 0.01, seed: int = 42,
     """
     draw = seeded_draw(seed, *identity) if identity else F.rand(seed)
     drawn = valid.withColumn("_u", draw)
-    lowest = drawn.groupBy(by).agg(F.min("_u").alias("_min"))
-    joined = drawn.join(lowest, drawn[by].eqNullSafe(lowest[by])).drop(lowest[by])
-    keep = (F.col("_u") < fraction) | ((F.col("_u") == F.col("_min")) & (F.col("_min") >= fraction))
-    return joined.where(keep).select(*valid.columns)
+    kept = drawn.where(F.col("_u") < fraction)
+    # One row for each stratum that drew nothing, so the lines need no shuffle to meet it.
+    bare = drawn.groupBy(F.col(by).alias("_stratum")).agg(F.min("_u").alias("_min")).where(F.col("_min") >= fraction)
+    lowest = drawn.join(F.broadcast(bare), F.col(by).eqNullSafe(F.col("_stratum")) & (F.col("_u") == F.col("_min")))
+    return kept.select(*valid.columns).unionByName(lowest.select(*valid.columns))
