@@ -100,6 +100,41 @@ def test_late_lines_within_three_months_are_counted(spark):
                    ("2022-01-25", "France"): (1, 4.0)}
 
 
+def test_rollups_count_lines_of_any_age_by_clock_time(spark):
+    import os
+
+    import pandas as pd
+
+    # Made-up lines in four files whose dates go back and forth.
+    cols = ["index", "InvoiceNo", "StockCode", "Description", "Quantity", "InvoiceDate",
+            "UnitPrice", "CustomerID", "Country", "source_file"]
+    dates = ["12/5/2023 10:10", "12/6/2023 23:30", "1/4/2021 9:00", "12/5/2023 10:50"]
+    root = tempfile.mkdtemp(prefix="stream-order-")
+    table = os.path.join(root, "invoice_lines.parquet")
+    os.makedirs(table)
+    for i, date in enumerate(dates):
+        row = (i, f"30{i % 2}", "A1", "MUG", "1", date, "2.00", "101.0", "France", "m.csv")
+        path = os.path.join(table, f"part-{i}.parquet")
+        pd.DataFrame([row], columns=cols).astype({"index": "int64"}).to_parquet(path, index=False)
+        os.utime(path, (1_600_000_000 + i, 1_600_000_000 + i))
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        work = tempfile.mkdtemp(prefix="stream-order-out-")
+        stream = rollups.line_stream(spark, root, files_per_batch=1)
+        days = rollups.run_to_upsert(rollups.daily_country_sales(stream), ["day", "Country"],
+                                     f"{work}/d", f"{work}/dc").read(spark)
+        assert {str(r["day"]): r["lines"] for r in days.collect()} == {
+            "2023-12-05": 2, "2023-12-06": 1, "2021-01-04": 1}
+        hours = rollups.hourly_counts(rollups.run_to_upsert(
+            rollups.hourly_invoices(stream), ["window_start", "InvoiceNo"], f"{work}/h", f"{work}/hc").read(spark))
+        got = {r["t"]: (r["lines"], r["invoices"]) for r in hours.withColumn(
+            "t", F.col("window_start").cast("string")).collect()}
+        assert got == {"2023-12-05 10:00:00": (2, 2), "2023-12-06 23:00:00": (1, 1), "2021-01-04 09:00:00": (1, 1)}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
 def test_upsert_compaction_keeps_latest_rows(spark):
     from tillroll.streaming.sinks import UpsertTable
 

@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 # Money is exact: prices are decimals, so sums do not depend on partitioning.
-PRICE_TYPE = DecimalType(20, 6)
+PRICE_TYPE = DecimalType(26, 10)
 
 # Shapes of well-formed cells.
-QUANTITY_PATTERN = r"^[+-]?[0-9]+$"
-PRICE_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
-WHOLE_NUMBER_PATTERN = r"^([+-]?[0-9]+)(\.0*)?$"
-INVOICE_TIME_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{2})$"
+QUANTITY_PATTERN = r"^[+-]?[0-9]+\z"
+PRICE_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
+WHOLE_NUMBER_PATTERN = r"^([+-]?[0-9]+)(\.0*)?\z"
+INVOICE_TIME_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{2})\z"
 
 
 def _text(cell) -> Column:

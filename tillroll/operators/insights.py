@@ -123,7 +123,8 @@ def product_pairs(valid: DataFrame, min_invoices: int = 2, max_basket: int = 500
     support = kept.groupBy("StockCode").agg(F.count(F.lit(1)).alias("_baskets"))
     ids = with_position(support.where(F.col("_baskets") >= min_invoices).select("StockCode"),
                         [F.col("StockCode").asc()], "_id")
-    coded = kept.join(ids, "StockCode")
+    named = ids.withColumnRenamed("StockCode", "_code")
+    coded = kept.join(named, F.col("StockCode") == F.col("_code"))
     items = coded.groupBy("InvoiceNo").agg(F.sort_array(F.collect_list("_id")).alias("_items"))
     keys = F.flatten(F.transform(
         F.col("_items"),

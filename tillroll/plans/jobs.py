@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.calendar import CALENDAR_COLUMNS, with_calendar
+from tillroll.functions.money import DEFAULT_COST_RATIO
 from tillroll.operators import (clean, customers, forecast, graph, impute, insights, modes,
                                 performance, quality, reports, sketches)
 from tillroll.plans import enrich as enrich_plan
@@ -20,8 +21,8 @@ from tillroll.plans.output import for_report
 from tillroll.session import new_work_dir
 from tillroll.sources import landing
 from tillroll.sources.published import publish, read_published, with_day
-from tillroll.sources.tables import (DASHBOARD_FILTERS, LINES, LISTING, LOAD_LOG, is_small,
-                                     keep_if_small, read_lines, read_table)
+from tillroll.sources.tables import (COSTS, DASHBOARD_FILTERS, LINES, LISTING, LOAD_LOG, read_lines,
+                                     read_table)
 
 
 # ---------------------------------------------------------------- inputs
@@ -32,13 +33,8 @@ def raw_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def typed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Landed lines typed by the declared schema (exact working types).
-
-    For a small input the typed lines are kept, so the several branches of
-    a job parse the text once.
-    """
-    small = is_small(read_table(spark, tables_dir, LINES))
-    return keep_if_small(clean.type_lines(raw_lines(spark, tables_dir)), small)
+    """Landed lines typed by the declared schema (exact working types)."""
+    return clean.type_lines(raw_lines(spark, tables_dir))
 
 
 def valid(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -155,6 +151,18 @@ def product_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return for_report(performance.product_performance(_valid_with_year(spark, tables_dir)))
 
 
+def margin_tiers_with_costs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Product performance with margins from each product's own cost ratio.
+
+    Products without a usable ratio on file cost 80% of their price.
+    """
+    costs = read_table(spark, tables_dir, COSTS).select(F.col("StockCode").alias("_code"), "cost_ratio")
+    lines = _valid_with_year(spark, tables_dir).join(costs, F.col("StockCode") == F.col("_code"), "left")
+    known = F.abs("cost_ratio") < float("inf")
+    ratio = F.coalesce(F.when(known, F.col("cost_ratio").try_cast("decimal(20,10)")), F.lit(DEFAULT_COST_RATIO))
+    return for_report(performance.product_performance(lines, cost_ratio=ratio.cast("decimal(20,10)")))
+
+
 # ---------------------------------------------------------------- quality
 
 def raw_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -168,8 +176,10 @@ def duplicate_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def line_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Raw lines set aside, with every reason."""
-    return quality.quarantine_reasons(raw_lines(spark, tables_dir))
+    """Raw lines set aside in a side table, with every reason."""
+    side = new_work_dir(spark, "quarantine")
+    quality.quarantine_reasons(raw_lines(spark, tables_dir)).write.parquet(side)
+    return spark.read.parquet(side)
 
 
 def raw_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -422,11 +432,12 @@ def heavy_hitter_products(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stratified_line_sample(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
     """A one percent sample of valid lines per country.
 
-    Each line draws from its stored position (file and row index), so the
-    same seed selects the same lines in every run, copies included.
+    Each line draws from its stored position (file name and row index), so
+    the same seed selects the same lines in every run and in every copy of
+    the table, and copies of a line draw independently.
     """
     scan = read_table(spark, tables_dir, LINES)
-    located = scan.select("*", F.col("_metadata.file_path").alias("_file"),
+    located = scan.select("*", F.col("_metadata.file_name").alias("_file"),
                           F.col("_metadata.row_index").alias("_row"))
     lines = clean.valid_sales(clean.type_lines(located))
     sample = sketches.stratified_sample(lines, seed=seed, identity=[F.col("_file"), F.col("_row")])

@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 # Tables of the landing area: exported lines (raw text plus the landed file
 # they came from), the listing of the landing folder, the load log, and
@@ -13,39 +11,7 @@ LINES = "invoice_lines"
 LISTING = "landing_files"
 LOAD_LOG = "ingest_log"
 DASHBOARD_FILTERS = "dashboard_filters"
-
-
-def is_small(df: DataFrame) -> bool:
-    """True when a scan yields fewer partitions than the cluster has cores.
-
-    Such a table is at most a few scan partitions of
-    ``spark.sql.files.maxPartitionBytes`` each, which bounds what ``spread``
-    and ``keep_if_small`` hold.
-    """
-    return df.rdd.getNumPartitions() < df.sparkSession.sparkContext.defaultParallelism
-
-
-def keep_if_small(df: DataFrame, small: bool) -> DataFrame:
-    """Keep a derived table of a small input (memory, spilling to disk)."""
-    return df.persist(StorageLevel.MEMORY_AND_DISK) if small else df
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the cluster has cores.
-
-    A small table stored as one row group is read by one task, and all work
-    before the first shuffle would run there.  Large tables scan into many
-    more partitions than cores, and then this changes nothing.  Jobs keep
-    what they derive from a small table (``keep_if_small``) rather than the
-    raw text itself.
-    """
-    if is_small(df):
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        # Hash of the whole row: deterministic placement without the sort
-        # a round-robin repartition needs.
-        row_hash = F.xxhash64(*[F.col(f"`{c}`") for c in df.columns])
-        return df.repartition(cores, row_hash)
-    return df
+COSTS = "product_costs"
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -54,5 +20,5 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def read_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The landed invoice lines, spread over the cluster's cores."""
-    return spread(read_table(spark, tables_dir, LINES))
+    """The landed invoice lines."""
+    return read_table(spark, tables_dir, LINES)
