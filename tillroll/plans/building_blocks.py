@@ -85,8 +85,8 @@ def fill_constant(spark: SparkSession, tables_dir: str) -> DataFrame:
 def tier_label(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sales tier buckets of each product key and their labels."""
     volume = performance.sales_volume(_with_year(spark, tables_dir))
-    tiered = volume.where(F.col("Year").isNotNull() & F.col("Country").isNotNull()).withColumn(
-        "bucket", performance.tier_bucket("TotalSales"))
+    tiered = performance.with_tier_bucket(
+        volume.where(F.col("Year").isNotNull() & F.col("Country").isNotNull()), "TotalSales")
     return tiered.select("StockCode", "Year", "Country", "bucket",
                          tier_label_col(F.col("bucket")).alias("label"))
 
