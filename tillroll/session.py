@@ -80,3 +80,32 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether a path is a folder on the file system the cluster uses for it."""
     fs, hadoop_path = _fs_path(spark, path)
     return bool(fs.getFileStatus(hadoop_path).isDirectory())
+
+
+def file_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names in a folder, hidden ones left out; empty if there is no such folder."""
+    fs, hadoop_path = _fs_path(spark, folder)
+    if not fs.exists(hadoop_path):
+        return []
+    names = [status.getPath().getName() for status in fs.listStatus(hadoop_path)]
+    return sorted(name for name in names if not name.startswith("."))
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new file that others see only once it is complete."""
+    folder = path.rpartition("/")[0]
+    fs, draft = _fs_path(spark, f"{folder}/.{uuid.uuid4().hex}")
+    out = fs.create(draft)
+    out.write(bytearray(text.encode()))
+    out.close()
+    if not fs.rename(draft, _fs_path(spark, path)[1]):
+        raise OSError(f"cannot write {path}")
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    fs, hadoop_path = _fs_path(spark, path)
+    stream = fs.open(hadoop_path)
+    text = bytes(stream.readAllBytes()).decode()
+    stream.close()
+    return text
