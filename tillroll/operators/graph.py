@@ -46,9 +46,11 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return _normalise(spokes.unionByName(hub))
 
 
-def _same(a: DataFrame, b: DataFrame) -> bool:
-    return (a.join(b, ["u", "v"], "left_anti").isEmpty()
-            and b.join(a, ["u", "v"], "left_anti").isEmpty())
+def _fingerprint(edges: DataFrame) -> tuple:
+    """Number of edges and two order-free sums of their hashes."""
+    return tuple(edges.agg(
+        F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)")),
+        F.sum(F.xxhash64("v", "u").cast("decimal(38,0)"))).first())
 
 
 def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
@@ -57,11 +59,12 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     ``edges`` has columns ``u`` and ``v`` of one orderable type.
     """
     current = _normalise(edges).checkpoint()
+    seen = _fingerprint(current)
     for _ in range(max_rounds):
-        nxt = _small_star(_large_star(current)).checkpoint()
-        if _same(nxt, current):
+        current = _small_star(_large_star(current)).checkpoint()
+        before, seen = seen, _fingerprint(current)
+        if seen == before:
             break
-        current = nxt
     else:
         raise RuntimeError(f"connected components did not settle in {max_rounds} rounds")
     # Every component is now a star around its smallest node.
