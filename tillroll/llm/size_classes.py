@@ -78,7 +78,7 @@ def count_classes(rows: DataFrame, tokens_of: Callable[[pa.RecordBatch], Iterabl
     found = (rows.mapInArrow(tokens, "part int, tokens binary")
              .groupBy("part").applyInArrow(classes, "start long, classes binary"))
     table = np.zeros((1 << _CLASS_BITS) + (1 << _CLASS_BITS) // parts + 4, np.uint8)
-    for row in found.toLocalIterator():  # 2**25 bytes in all, before compression
+    for row in found.collect():  # 2**25 bytes in all, before compression
         own = np.frombuffer(zlib.decompress(row.classes), np.uint8)
         at = table[row.start:row.start + len(own)]
         np.maximum(at, own, out=at)
