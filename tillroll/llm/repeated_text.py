@@ -2,10 +2,12 @@
 
 Two equal runs of 50 bytes pick the same anchor in them: the 32 bytes with the
 smallest hash.  Anchors whose hash occurs once in the corpus have no partner.
-The others are kept with the bytes around them, each distinct surrounding once.
-Surroundings that share an anchor go into shards, whose Burrows-Wheeler
+The others are kept with the bytes around them.  Where these are the same for
+all occurrences of an anchor, the first document that has it is all there is to
+know.  Other surroundings go into shards by anchor, whose Burrows-Wheeler
 transforms are merged by refining their interleave; the groups of suffixes with
-50 common bytes tell which document has each run first.
+a whole run in common tell which document has each run first.  A short code
+stands for the anchor there, as it is the same in all runs that can be equal.
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,10 +28,12 @@ from tillroll.llm.textbytes import mix, slices, utf8
 
 RUN, ANCHOR = 50, 32
 _AHEAD = RUN - ANCHOR  # bytes of a run that may precede its anchor
-_WIDTH = _AHEAD + RUN
+_CODE = 8  # letters that stand for an anchor
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 _MOST_TOGETHER = 20_000  # surroundings of one anchor that a task merges
+_MOST_COPIED = 50_000  # texts whose exact copies are told without a search
+_FILTER_BITS = 25
 
 
 def _slide(values: np.ndarray, width: int, pick) -> np.ndarray:
@@ -67,11 +72,12 @@ def _tokens(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
 
 
 def _surroundings(docs: DataFrame) -> DataFrame:
-    """Anchors that may repeat: doc, mark, at (start of the surrounding), anchor, around.
+    """Anchors that may repeat: doc, mark, at (start of the surrounding), anchor, ahead, around.
 
-    ``around`` is the surrounding's length and its bytes, padded.
+    ``around`` holds up to 18 bytes before the anchor, ``ahead`` of them, and up to 18 after it.
     """
     shared = docs.sparkSession.sparkContext.broadcast(count_classes(docs.select("text"), _tokens))
+    place = np.arange(2 * _AHEAD)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -82,27 +88,40 @@ def _surroundings(docs: DataFrame) -> DataFrame:
                 at, anchors = at[again], anchors[again]
                 row = np.searchsorted(ends, at, "right") - 1
                 start = np.maximum(at - _AHEAD, ends[row])
-                length = np.minimum(at + RUN, ends[row + 1]) - start
-                around = np.empty((len(at), _WIDTH + 1), np.uint8)
-                around[:, 0] = length
-                place = np.arange(_WIDTH)
-                around[:, 1:] = data[np.minimum(start[:, None] + place, len(data) - 1)] if len(at) else 0
-                around[:, 1:][place >= length[:, None]] = 0
-                offsets = np.arange(len(at) + 1, dtype=np.int32) * (_WIDTH + 1)
+                ahead = at - start
+                length = np.minimum(at + RUN, ends[row + 1]) - start - ANCHOR
+                source = start[:, None] + place + ANCHOR * (place >= ahead[:, None])
+                around = data[source[place < length[:, None]]]
+                offsets = np.concatenate([[0], np.cumsum(length)]).astype(np.int32)
                 yield pa.record_batch({
                     "doc": batch.column("doc").take(pa.array(row)), "mark": batch.column("mark").take(pa.array(row)),
                     "at": pa.array(start - ends[row]), "anchor": pa.array(anchors.view(np.int64)),
+                    "ahead": pa.array(ahead, pa.int32()),
                     "around": pa.Array.from_buffers(pa.binary(), len(at), [
                         None, pa.py_buffer(offsets.tobytes()), pa.py_buffer(around.tobytes())])})
 
-    return docs.mapInArrow(run, "doc long, mark long, at long, anchor long, around binary")
+    found = docs.mapInArrow(run, "doc long, mark long, at long, anchor long, ahead int, around binary")
+    return stored(found, "anchors").withColumn("id", F.xxhash64("anchor", "ahead", "around"))
+
+
+def coded_texts(anchors: np.ndarray, ahead: np.ndarray, around: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Surroundings as rows of a byte matrix, with a code in the anchor's place, and their lengths."""
+    lengths = pc.binary_length(around).to_numpy().astype(np.int64)
+    place = np.arange(2 * _AHEAD + _CODE)
+    after = place - ahead[:, None]
+    code = (after >= 0) & (after < _CODE)
+    texts = np.zeros(after.shape, np.uint8)
+    texts[code] = np.ascontiguousarray(anchors).view(np.uint8)
+    texts[~code & (place < lengths[:, None] + _CODE)] = np.frombuffer(b"".join(around.to_pylist()), np.uint8)
+    return texts, lengths + _CODE
 
 
 def _merge_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """First owners of all runs in surroundings that come ordered by anchor."""
     def owners(rows: pa.Table) -> pa.RecordBatch:
-        texts = np.frombuffer(b"".join(rows["around"].to_pylist()), np.uint8).reshape(-1, _WIDTH + 1)
-        found = first_owners(texts[:, 1:], texts[:, 0].astype(np.int64), rows["lo"].to_numpy(), RUN)
+        texts, lengths = coded_texts(
+            rows["anchor"].to_numpy(), rows["ahead"].to_numpy(), rows["around"].combine_chunks())
+        found = first_owners(texts, lengths, rows["lo"].to_numpy(), _AHEAD + _CODE)
         return pa.record_batch({"id": rows["id"].combine_chunks(), "firsts": pa.array(list(found), pa.list_(pa.int64()))})
 
     held: pa.Table | None = None
@@ -119,23 +138,53 @@ def _merge_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield owners(held)
 
 
+def _differing(seeds: DataFrame, anchors: DataFrame) -> DataFrame:
+    """Seeds whose anchor may have several surroundings, told by one bit per group of anchors."""
+    group = F.shiftrightunsigned("anchor", 64 - _FILTER_BITS) + 1  # buckets count from 1
+    buckets = anchors.where("low != high").select(group.alias("group")).groupBy(
+        F.bitmap_bucket_number("group").alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("group")).alias("bits")).collect()  # 2**25 bits in all
+    table = np.zeros(1 << (_FILTER_BITS - 3), np.uint8)
+    for row in buckets:
+        own = np.frombuffer(row["bits"], np.uint8)
+        table[(row["bucket"] - 1) * len(own):row["bucket"] * len(own)] = own
+    shared = seeds.sparkSession.sparkContext.broadcast(table)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        passing = np.unpackbits(shared.value, bitorder="little").astype(bool)
+        for batch in batches:
+            own = batch.column("anchor").to_numpy().view(np.uint64) >> np.uint64(64 - _FILTER_BITS)
+            yield batch.filter(pa.array(passing[own]))
+
+    return seeds.select("anchor", "ahead", "around", "doc").mapInArrow(
+        run, "anchor long, ahead int, around binary, doc long")
+
+
 def _first_documents(seeds: DataFrame) -> DataFrame:
-    """Per distinct surrounding (id) with a partner: the first document of each run in it."""
-    around = seeds.groupBy("anchor", "around").agg(F.min("doc").alias("lo"), F.max("doc").alias("hi"))
-    shared = around.groupBy("anchor").agg(
-        F.count(F.lit(1)).alias("n"), F.min("lo").alias("a"), F.max("hi").alias("b")).where("a < b").select("anchor", "n")
-    around = stored(around.join(shared, "anchor").withColumn("id", F.xxhash64("anchor", "around")), "surroundings")
-    alone = around.where("n = 1").select("id", F.array_repeat("lo", _AHEAD + 1).alias("firsts"))
-    merged = (around.where(F.col("n").between(2, _MOST_TOGETHER)).select("anchor", "id", "lo", "around")
-              .repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_merge_shards, "id long, firsts array<long>"))
+    """Per distinct surrounding (id) with a partner: the first document of each run in it.
+
+    One number stands for all runs if they have the same first document.
+    """
+    anchors = stored(seeds.groupBy("anchor").agg(
+        F.min("id").alias("low"), F.max("id").alias("high"), F.min("doc").alias("lo"), F.max("doc").alias("hi"))
+        .where("lo < hi").select("anchor", "low", "high", "lo"), "anchor-owners")
+    alone = anchors.where("low = high").select(F.col("low").alias("id"), F.array("lo").alias("firsts"))
+    around = stored(_differing(seeds, anchors).groupBy("anchor", "ahead", "around").agg(F.min("doc").alias("lo"))
+                    .withColumn("id", F.xxhash64("anchor", "ahead", "around")), "surroundings")
+    crowded = stored(around.groupBy("anchor").count().where(F.col("count") > _MOST_TOGETHER).select("anchor"), "crowded")
+    merged = (around.join(crowded, "anchor", "left_anti").repartition("anchor").sortWithinPartitions("anchor")
+              .mapInArrow(_merge_shards, "id long, firsts array<long>"))
     # An anchor with more surroundings than a task should hold has its runs grouped by their bytes.
-    runs = around.where(F.col("n") > _MOST_TOGETHER).select(
-        "id", "lo", "around", F.explode(F.sequence(F.lit(0), F.lit(_AHEAD))).alias("at")).select(
-        "id", "lo", "at", F.substring("around", F.col("at") + 2, F.lit(RUN)).alias("run"))
-    least = runs.groupBy("run").agg(F.min("lo").alias("first"))
-    large = runs.join(least, "run").groupBy("id").agg(
+    runs = around.join(crowded, "anchor").select(
+        "id", "lo", "anchor", "ahead", "around", F.explode(F.sequence(F.lit(0), F.col("ahead"))).alias("at")).select(
+        "id", "lo", "at", "anchor", (F.col("ahead") - F.col("at")).alias("before"),
+        F.substring("around", F.col("at") + 1, F.lit(_AHEAD)).alias("run"))
+    key = ["anchor", "before", "run"]
+    large = runs.join(runs.groupBy(*key).agg(F.min("lo").alias("first")), key).groupBy("id").agg(
         F.transform(F.array_sort(F.collect_list(F.struct("at", "first"))), lambda x: x["first"]).alias("firsts"))
-    return alone.unionByName(merged).unionByName(large)
+    several = merged.unionByName(large).withColumn("firsts", F.when(
+        F.array_min("firsts") == F.array_max("firsts"), F.slice("firsts", 1, 1)).otherwise(F.col("firsts")))
+    return alone.unionByName(several)
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -160,6 +209,21 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             "kept_sha256": pa.array([hashlib.sha256(k).hexdigest() for k in kept], pa.string())})
 
 
+def _mark_copies(docs: DataFrame) -> DataFrame:
+    """doc_id, text, doc (its rank), mark (of the text) and whether it is a known later copy.
+
+    Only the texts with most copies are looked up; the search finds all others.
+    """
+    text = F.coalesce("text", F.lit(""))
+    marked = docs.select("doc_id", "text", F.coalesce("doc_id", F.lit(-(1 << 63))).alias("doc"),
+                         F.xxhash64(text).alias("mark"), F.xxhash64(F.lit(RUN), text).alias("_check"))
+    copied = (marked.where(F.octet_length("text") >= RUN).groupBy("mark", "_check")
+              .agg(F.min("doc").alias("_first"), F.count(F.lit(1)).alias("_rows")).where("_rows > 1")
+              .orderBy(F.desc("_rows"), "mark", "_check").limit(_MOST_COPIED).drop("_rows").checkpoint())
+    return marked.join(F.broadcast(copied), ["mark", "_check"], "left").select(
+        "doc_id", "text", "doc", "mark", F.coalesce(F.col("_first") < F.col("doc"), F.lit(False)).alias("copy"))
+
+
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """One row per document: doc_id, n_bytes, n_removed, n_spans, kept_sha256.
 
@@ -168,18 +232,21 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     Null texts are empty.  A null doc_id comes before all others, and rows that
     share a doc_id don't count as earlier than each other.
     """
-    doc = F.coalesce("doc_id", F.lit(-(1 << 63)))
-    marked = docs.select("doc_id", "text", doc.alias("doc"), F.xxhash64("text").alias("mark"))
-    seeds = stored(_surroundings(marked.select("doc", "mark", "text")), "anchors")
+    marked = _mark_copies(docs)
+    others = marked.where("not copy")
+    seeds = _surroundings(others.select("doc", "mark", "text"))
     firsts = _first_documents(seeds)
     # Runs around one anchor overlap, so what they cover is one span.
-    earlier = F.filter(F.sequence(F.lit(0), F.lit(_AHEAD)), lambda i: (F.get("firsts", i) < F.col("doc")) & (
-        i + RUN <= F.col("length")))
-    spans = (seeds.select("doc", "mark", "at", F.xxhash64("anchor", "around").alias("id"),
-                          F.conv(F.hex(F.substring("around", 1, 1)), 16, 10).cast("int").alias("length"))
+    earlier = F.filter(F.sequence(F.lit(0), F.lit(_AHEAD)), lambda i: (i + _AHEAD <= F.col("length")) & (
+        F.get("firsts", F.least(i, F.size("firsts") - 1)) < F.col("doc")))
+    spans = (seeds.select("doc", "mark", "at", "id", F.octet_length("around").alias("length"))
              .join(firsts, "id").withColumn("own", earlier).where("size(own) > 0")
              .groupBy("doc", "mark").agg(F.collect_set(F.struct(
                  (F.col("at") + F.array_min("own")).alias("start"),
                  (F.col("at") + F.array_max("own") + RUN).alias("stop"))).alias("spans")))
-    return marked.join(spans, ["doc", "mark"], "left").select("doc_id", "text", "spans").mapInArrow(
-        _cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
+    size = F.octet_length("text").cast("long")
+    whole = marked.where("copy").select(
+        "doc_id", size.alias("n_bytes"), size.alias("n_removed"), F.lit(1).cast("long").alias("n_spans"),
+        F.lit(hashlib.sha256(b"").hexdigest()).alias("kept_sha256"))
+    return others.join(spans, ["doc", "mark"], "left").select("doc_id", "text", "spans").mapInArrow(
+        _cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string").unionByName(whole)
