@@ -79,25 +79,26 @@ def one_apart(a: list[str], b: list[str]) -> bool:
 def test_near_lines(spark):
     base = [f"t{i}" for i in range(12)]
     moved = base[1:4] + base[:1] + base[4:]
-    lines = [base, base[:5] + ["other"] + base[6:], base[:3] + base[4:], [*base, "more"], moved, base[:7], base[:7]]
+    lines = [base, base[:5] + ["other"] + base[6:], base[:3] + base[4:], [*base, "more"], moved, base[:7], base[:7],
+             base[:8], base[:6] + ["end"], base[:2], base[:1], base[:2], base[4:12], base[5:12]]
     made = ["\n".join([" ".join(x), "unlike " + " ".join(f"u{i}{k}" for k in range(9))]) for i, x in enumerate(lines)]
-    rows = [*texts(), *made]
+    rows = [*texts(), *made, "T0  t1\n\n\nsame line", "t0 t2\n\nt0"]
     earlier, expected = [], {}
     for i, text in enumerate(rows):
         kept = []
         for line in (text or "").split("\n"):
             own = split(line)
-            if len(own) < near_lines.MIN_WORDS or not any(one_apart(own, e) for e in earlier):
+            if not own or not any(own == e or max(len(own), len(e)) >= near_lines.MIN_WORDS and one_apart(own, e)
+                                  for e in earlier):
                 kept.append(line)
-            if len(own) >= near_lines.MIN_WORDS:
-                earlier.append(own)
+            earlier.append(own)
         expected[i] = None if text is None else "\n".join(kept)
     docs = corpus(spark, rows)
     assert {r.doc_id: r.text for r in near_lines.dedup_lines(docs).collect()} == expected
     left = near_lines.remove_lines(docs)
     assert left.columns == docs.columns
     assert {r.doc_id for r in left.collect()} == {
-        i for i, t in expected.items() if t == rows[i] or t.strip(" ")}
+        i for i, t in expected.items() if t == rows[i] or split(t)}
 
 
 def test_repeated_bytes(spark):

@@ -1,5 +1,9 @@
 """Remove lines that repeat an earlier line, or differ from it by one word.
 
+Lines of any length that have the same words are found by one aggregation on a
+hash of the whole line.  One word apart is told of longer lines only, since
+short ones often differ by a word and mean different things.
+
 Two lines are one word apart if leaving out one word makes them equal: the
 same place in both where a word was replaced, or one word of the longer line.
 So every line is entered under the hashes of all its variants with one word
@@ -22,7 +26,7 @@ from tillroll.llm.size_classes import class_of, count_classes
 from tillroll.llm.tables import stored
 from tillroll.llm.textbytes import hash_words, mix, slices, utf8
 
-MIN_WORDS = 8
+MIN_WORDS = 8  # of the longer of two lines that are one word apart
 _BASE = np.uint64(0xD1342543DE82EF95)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 _TAIL = np.uint64(0xAF251AF3B0F025B5)
@@ -52,6 +56,23 @@ def half_keys(words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.stack(keys, axis=1)
 
 
+def _whole(words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """A hash of each whole line."""
+    front, _ = _sums(words, bounds)
+    return mix(front[bounds[1:]] - front[bounds[:-1]])
+
+
+def partner_keys(words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Four hashes per line, and which of them count; lines of which one may go have one in common."""
+    keys, size = half_keys(words, bounds), np.diff(bounds)
+    short = size < MIN_WORDS
+    keys[short, 0] = _whole(words, bounds)[short]
+    used = np.repeat(~short[:, None], 4, axis=1)
+    used[:, 0] = size > 0
+    used[size == MIN_WORDS - 1, 2:] = True  # a partner may have one word more
+    return keys, used
+
+
 def variant_keys(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of a line with each of its words left out, and of the whole line."""
     front, _ = _sums(words, np.array([0, len(words)]))
@@ -59,7 +80,7 @@ def variant_keys(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _lines(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, ...]]:
-    """Per slice of a batch: row and number of each line of enough words, its words and bytes."""
+    """Per slice of a batch: row and number of each line, its words and bytes."""
     data, ends = utf8(batch.column("text"))
     for first, last in slices(ends):
         low, high = int(ends[first]), int(ends[last])
@@ -74,35 +95,38 @@ def _lines(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, ...]]:
 
 def _half_tokens(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
     for _, _, words, bounds, _ in _lines(batch):
-        yield half_keys(words, bounds)[np.diff(bounds) >= MIN_WORDS].ravel()
+        keys, used = partner_keys(words, bounds)
+        yield keys[used]
 
 
 def _suspects(docs: DataFrame) -> DataFrame:
-    """Lines that can have a partner: doc_id, line, whole (hash), words (as text)."""
+    """Lines that can have a partner: doc_id, line, whole (hash), words (as text, if one word may differ)."""
     shared = docs.sparkSession.sparkContext.broadcast(count_classes(docs.select("text"), _half_tokens))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, _ = utf8(batch.column("text"))
             for row, number, words, bounds, cuts in _lines(batch):
-                again = class_of(half_keys(words, bounds), shared.value).any(axis=1)
-                own = np.flatnonzero(again & (np.diff(bounds) >= MIN_WORDS))
-                front, _ = _sums(words, bounds)
-                whole = mix(front[bounds[own + 1]] - front[bounds[own]])
+                keys, used = partner_keys(words, bounds)
+                own = np.flatnonzero((used & (class_of(keys, shared.value) > 0)).any(axis=1))
+                long = np.diff(bounds) >= MIN_WORDS - 1
                 yield pa.record_batch({
                     "doc_id": batch.column("doc_id").take(pa.array(row[own])), "line": pa.array(number[own], pa.int32()),
-                    "whole": pa.array(whole.view(np.int64)),
-                    "words": pa.array([data[cuts[i]:cuts[i + 1]].tobytes().decode() for i in own], pa.string())})
+                    "whole": pa.array(_whole(words, bounds)[own].view(np.int64)),
+                    "words": pa.array([data[cuts[i]:cuts[i + 1]].tobytes().decode() if long[i] else None for i in own],
+                                      pa.string())})
 
     return stored(docs.select("doc_id", "text").mapInArrow(
         run, "doc_id long, line int, whole long, words string"), "lines")
 
 
 def _variants(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Per line its variants' hashes and its own; a line below ``MIN_WORDS`` can only be the shorter partner."""
     data, ends = utf8(batch.column("words"))
     words, bounds = hash_words(data, ends)
     for a, b in zip(bounds[:-1], bounds[1:], strict=True):
-        yield variant_keys(words[a:b])
+        without, whole = variant_keys(words[a:b])
+        yield without if b - a >= MIN_WORDS else without[:0], whole
 
 
 def one_word_apart(a: str, b: str) -> bool:
@@ -165,14 +189,16 @@ def find_repeats(docs: DataFrame) -> DataFrame:
     """Lines to remove: doc_id and the array of their numbers, from 0.
 
     A line goes if an earlier one (by doc_id, then line number) has the same
-    words or is one word apart, judged on the input.  Words are compared with
-    A-Z lower-cased.  Lines of fewer than ``MIN_WORDS`` words always stay.  Null
-    doc_ids come first.  Rows that share a doc_id share its lines' fate.
+    words, or is one word apart and one of the two has at least ``MIN_WORDS``
+    words, judged on the input.  Words are compared with A-Z lower-cased.  Lines
+    without words, such as blank ones between paragraphs, repeat nothing and
+    stay.  Null doc_ids come first.  Rows that share a doc_id share its lines'
+    fate.
     """
     lines = _suspects(docs)
     first = F.min(F.struct("doc_id", "line", "words")).alias("first")
     distinct = stored(lines.groupBy("whole").agg(first).select("whole", "first.*"), "distinct-lines")
-    later = _partners(distinct).withColumn("near", F.lit(True))
+    later = _partners(distinct.where("words is not null")).withColumn("near", F.lit(True))
     judged = (lines.select("doc_id", "line", "whole")
               .join(distinct.select("whole", F.struct("doc_id", "line").alias("first")), "whole")
               .join(later, "whole", "left")
@@ -189,7 +215,7 @@ def remove_lines(docs: DataFrame) -> DataFrame:
     kept = F.filter(F.split("text", "\n"), lambda _, at: ~F.array_contains("_lines", at))
     text = F.when(F.col("_lines").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
     left = (docs.join(found, F.col("doc_id").eqNullSafe(F.col("_id")), "left").withColumn("text", text)
-            .where(F.col("_lines").isNull() | (F.trim("text") != "")))
+            .where(F.col("_lines").isNull() | F.col("text").rlike(r"[^\x20\x09-\x0D]")))
     if "n_chars" in docs.columns:
         left = left.withColumn("n_chars", F.when(
             F.col("_lines").isNull(), F.col("n_chars")).otherwise(F.char_length("text").cast("long")))
