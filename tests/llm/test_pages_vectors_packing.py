@@ -23,7 +23,7 @@ def pages(spark, rows):
 
 
 def test_main_text(spark):
-    notice = " ".join(words(1, 12))
+    notice, quote, article = (" ".join(words(i, 20 * i)) for i in (1, 2, 3))
     rows = [
         (1, "http://a.example/1", "<nav>menu</nav><article><h1>T &amp; x</h1><p>a <b>b</b>c<br>d<p class=ad>buy</p>"
                                   "<script>if (a<b) '</p>'</script> e\n f</article><footer>end</footer>"),
@@ -31,10 +31,13 @@ def test_main_text(spark):
         (3, "http://A.example/3", f"<div>{notice}</div><p>second &lt;own&gt; words</p>"),
         (4, "http://b.example/4", f"<p>{notice}</p>"),
         (5, None, None), (6, "", ""), (7, "::", "<p>open <i>end"), (8, "http://a.example/8", "<article></article><p>x</p>"),
+        *((i, "http://a.example/", f"<div>{notice}</div><p>own{i} {quote if i < 12 else 'words'}</p>") for i in range(10, 14)),
+        *((i, "http://a.example/", f"<p>{article}</p>") for i in range(20, 28)),
     ]
     found = {r.page_id: r.text for r in main_text.extract_main_text(pages(spark, rows)).collect()}
     assert found == {1: "T & x a bc d e f", 2: "first own words", 3: "second <own> words", 4: notice,
-                     5: "", 6: "", 7: "open end", 8: ""}
+                     5: "", 6: "", 7: "open end", 8: "", 10: f"own10 {quote}", 11: f"own11 {quote}", 12: "own12 words",
+                     13: "own13 words", **dict.fromkeys(range(20, 28), article)}
     assert main_text.extract_main_text(pages(spark, [])).count() == 0
 
 
