@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from tests.llm.samples import SCHEMA, corpus, texts, words
 from tillroll.llm import main_text, packing, top_k, warc
+from tillroll.llm.markup import read_blocks
 
 PAGE = "page_id long, url string, html string, text string, runs int"
 
@@ -41,6 +42,20 @@ def test_main_text(spark):
     assert main_text.extract_main_text(pages(spark, [])).count() == 0
 
 
+@pytest.mark.parametrize("html, text", [
+    ("<body class='no-sidebar widget'><nav>x</nav><article>own text</article>", "own text"),
+    ("<div class=has-comments><article>own text</article></div>", "own text"),
+    ("<div class=sidebar><article>own text<p class=share>x</p></article></div><p>end", "own text"),
+    ("<main><div class='article-title'>title</div><p>own text</p></main>", "title own text"),
+    ("<p data-id='menu'>own text</p><div class=site_footer>x</div>", "own text"),
+    ("<a id=main></a><p>own longer text</p><div class=comments><article>reply</article></div>", "own longer text"),
+    ("<article>own text</article><div class=comments><article>a much longer reply</article></div>", "own text"),
+])
+def test_names_that_mark_parts_of_a_page(html, text):
+    blocks, best = read_blocks(html)
+    assert " ".join(t for t, part in blocks if part == best) == text
+
+
 @pytest.mark.parametrize("split", [50, 1000, 1 << 22])
 def test_archives_round_trip(spark, split):
     big = "ü<p>" + " ".join(words(3, 600))
