@@ -153,6 +153,16 @@ def test_languages_of_held_out_documents(spark, small_tables):
     assert all(0 <= r.score <= 1 for r in held)
 
 
+def test_rare_languages_are_learned(spark):
+    common = [(i, " ".join(f"ka{chr(97 + i % 26)}{chr(97 + k)}" for k in range(26)), "common") for i in range(3000)]
+    rare = [(5000 + i, "zuvo wixu", "rare") for i in range(3)]
+    docs = spark.createDataFrame([*common, *rare], "doc_id long, text string, lang string")
+    model = language.learn_languages(docs, max_docs=50, max_words=100)
+    assert model.languages == ["common", "rare"]
+    found = language.identify_languages(docs.where("lang = 'rare'"), model).collect()
+    assert [r.lang_pred for r in found] == ["rare"] * 3
+
+
 def test_languages_of_odd_texts(spark):
     docs = corpus(spark)
     for model in (language.learn_languages(docs), language.build_model({})):

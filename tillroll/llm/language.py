@@ -3,7 +3,8 @@
 A word seen in training scores each language by the logarithm of its frequency
 there.  An unseen word is scored by its longest known character n-grams: five
 letters, then four, down to one.  Word counts are gathered by Spark from a
-bounded sample of labelled documents, so the model has a fixed size limit.
+bounded sample of each language's labelled documents, so that rare languages
+are learned at every table size and the model stays small.
 """
 
 from __future__ import annotations
@@ -15,13 +16,16 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 _WORD = re.compile(r"[^\W\d_]+")
 _LONGEST = 5
 _SMOOTHING = 0.5
 _KEPT_WORDS = 400_000
+_DRAW = 1 << 40
+_LEAST_WORDS = 1_000  # per language
+_BUCKETS = 32
 UNKNOWN = "und"
 
 
@@ -81,22 +85,26 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             "n": pa.array([r[2] for r in rows], pa.int64())})
 
 
-def learn_languages(labelled: DataFrame, max_docs: int = 4_000, max_words: int = 100_000) -> LanguageModel:
-    """Fit a model to at most about ``max_docs`` rows of doc_id, text and lang, drawn by doc_id.
+def learn_languages(labelled: DataFrame, max_docs: int = 2_000, max_words: int = 100_000) -> LanguageModel:
+    """Fit a model to at most about ``max_docs`` rows of each language, drawn by doc_id.
 
-    The model keeps the ``max_words`` most frequent words.  Rows without text
-    or lang teach nothing.
+    ``labelled`` has doc_id, text and lang.  The languages share ``max_words``
+    evenly, at least 1,000 each, and the model keeps the most frequent words of
+    each.  Rows without text or lang teach nothing.
     """
     labelled = labelled.where("text is not null and lang is not null")
-    rows = labelled.count()
+    rows = {r.lang: r.rows for r in labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("rows")).collect()}
     if not rows:
         return build_model({})
-    share = min(1.0, max_docs / rows)
-    drawn = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < F.lit(int(share * (1 << 20)) + 1))
+    below = F.create_map(*(F.lit(x) for lang, n in rows.items() for x in (lang, min(1.0, max_docs / n) * _DRAW)))
+    drawn = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(_DRAW)) < below[F.col("lang")])
+    # The most frequent words of each bucket, so that no task sorts a whole language.
+    each = -(-max(_LEAST_WORDS, max_words // len(rows)) // _BUCKETS)
+    bucket = Window.partitionBy("lang", F.pmod(F.xxhash64("word"), F.lit(_BUCKETS))).orderBy(F.desc("n"), "word")
     counted = (drawn.select("lang", "text").mapInArrow(_count_words, "lang string, word string, n long")
                .groupBy("lang", "word").agg(F.sum("n").alias("n"))
-               .orderBy(F.desc("n"), "word", "lang").limit(max_words).collect())
-    return build_model({(r.lang, r.word): r.n for r in counted})
+               .withColumn("at", F.row_number().over(bucket)).where(F.col("at") <= each).collect())
+    return build_model({(r.lang, r.word): r.n for r in sorted(counted, key=lambda r: (-r.n, r.word, r.lang))})
 
 
 class _Rows(dict):
