@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import exact_dedup, language, main_text, mixing, near_lines, ngram_join, packing, repeated_text, top_k, warc
+from tillroll.llm import exact_dedup, language, main_text, mixing, near_lines, ngram_join, packing, repeated_text, token_files, top_k, warc
 from tillroll.session import new_work_dir
 from tillroll.sources.tables import read_table
 
@@ -77,3 +77,15 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bytes of every document that an earlier document also holds, in runs of 50 and more."""
     return repeated_text.remove_repeats(read_table(spark, tables_dir, DOCUMENTS))
+
+
+def token_records(spark: SparkSession, tables_dir: str, tokenizer_file: str | None = None) -> DataFrame:
+    """Write all documents as token records in order of doc_id, then read the files back: one row per document.
+
+    The tokeniser is ``byte_bpe_50k.json`` of the folder that TOKENIZER_DIR
+    names, unless another file is given.
+    """
+    path = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    folder = new_work_dir(spark, "tokens")
+    token_files.write_shards(read_table(spark, tables_dir, DOCUMENTS), path, folder)
+    return token_files.read_records(token_files.read_index(spark, folder), folder, ids=False)
