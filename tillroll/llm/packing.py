@@ -10,74 +10,24 @@ piece its place by its position among all pieces ordered by length.
 
 from __future__ import annotations
 
-import os
-import re
 import zlib
 from collections import Counter
 from collections.abc import Iterator
-from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 from tillroll.llm.textbytes import slices, utf8
+from tillroll.llm.word_ids import encoder
 from tillroll.operators.ranking import with_position
 
 END_OF_TEXT = 0
-_KEPT_WORDS = 1_200_000
-# Separators to str.split, but not to the tokeniser.
-_ODD_SPACE = re.compile("[\x1c-\x1f]")
+_SLICE = 1 << 23
 _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
-class WordIds:
-    """Token ids of texts, as little-endian bytes.
-
-    The tokeniser never joins characters across white space, so each distinct
-    word is encoded once and remembered.
-    """
-
-    def __init__(self, path: str) -> None:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer, self.known = Tokenizer.from_file(path), {}
-        # A word of lower-case letters needs no normalising or splitting.
-        self.plain = Tokenizer.from_file(path)
-        self.plain.normalizer = normalizers.Sequence([])
-        self.plain.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, "<u4").tobytes() for x in found]
-
-    def _encode_words(self, words: set[str]) -> None:
-        letters = [w for w in words if w.isalpha() and w == w.lower() and is_normalized("NFC", w)]
-        found = self.plain.encode_batch_fast(letters, add_special_tokens=False)
-        self.known.update((w, np.array(x.ids, "<u4").tobytes()) for w, x in zip(letters, found, strict=True))
-        others = list(words.difference(letters))
-        self.known.update(zip(others, self._encode(others), strict=True))
-
-    def _learn(self, words: set[str]) -> None:
-        """Remember new words; a comma or full stop after a letter is a token of its own."""
-        ended = [w for w in words if w[-1] in ",." and w[-2:-1].isalpha()]
-        self._encode_words(words.difference(ended).union(w[:-1] for w in ended).union(",.").difference(self.known))
-        self.known.update((w, self.known[w[:-1]] + self.known[w[-1]]) for w in ended)
-
-    def encode(self, texts: list[str]) -> Iterator[bytes]:
-        if len(self.known) > _KEPT_WORDS:
-            self.known = {}
-        # The tokeniser ignores case; only a final sigma is lower-cased by other rules.
-        words = [[] if _ODD_SPACE.search(t) else (t if "\u03a3" in t else t.lower()).split() for t in texts]
-        self._learn(set().union(*words).difference(self.known))
-        for text, own in zip(texts, words, strict=True):
-            yield b"".join(map(self.known.__getitem__, own)) if own or not text.strip() else self._encode([text])[0]
-
-
-_ENCODERS: dict[str, WordIds] = {}
-
-
 def cut_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048) -> DataFrame:
     """Documents as token pieces: doc_id, piece, start, length and CRC-32 of its ids.
 
@@ -85,15 +35,15 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048) -> Da
     documents longer than ``capacity`` are cut.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _ENCODERS.get(tokenizer_file) or _ENCODERS.setdefault(tokenizer_file, WordIds(tokenizer_file))
+        words = encoder(tokenizer_file)
         for batch in batches:
             _, ends = utf8(batch.column("text"))
-            for first, last in slices(ends):
+            for first, last in slices(ends, _SLICE):
                 part = batch.slice(first, last - first)
                 rows = []
-                texts = [t or "" for t in part.column("text").to_pylist()]
-                for doc_id, ids in zip(part.column("doc_id").to_pylist(), encoder.encode(texts), strict=True):
-                    ids += END_OF_TEXT.to_bytes(4, "little")
+                encoded = words.encode(part.column("text"))
+                for doc_id, own in zip(part.column("doc_id").to_pylist(), encoded, strict=True):
+                    ids = own.tobytes() + END_OF_TEXT.to_bytes(4, "little")
                     for k, at in enumerate(range(0, len(ids), 4 * capacity)):
                         own = ids[at:at + 4 * capacity]
                         rows.append((doc_id, k, at // 4, len(own) // 4, zlib.crc32(own)))
