@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import exact_dedup, language, main_text, mixing, near_lines, ngram_join, packing, repeated_text, token_files, top_k, warc
+from tillroll.llm import centroids, exact_dedup, language, main_text, mixing, near_lines, ngram_join, packing, repeated_text, token_files, top_k, warc
 from tillroll.session import new_work_dir
 from tillroll.sources.tables import read_table
 
@@ -89,3 +89,9 @@ def token_records(spark: SparkSession, tables_dir: str, tokenizer_file: str | No
     folder = new_work_dir(spark, "tokens")
     token_files.write_shards(read_table(spark, tables_dir, DOCUMENTS), path, folder)
     return token_files.read_records(token_files.read_index(spark, folder), folder, ids=False)
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Eight clusters of the 64-dimensional embeddings: each vector's own, its distance and the sums."""
+    vectors = read_table(spark, tables_dir, "embeddings").select("vec_id", F.col("embedding").alias("vector"))
+    return centroids.cluster_report(vectors)
