@@ -24,7 +24,7 @@ from tillroll.llm.word_ids import encoder
 from tillroll.operators.ranking import with_position
 
 END_OF_TEXT = 0
-_SLICE = 1 << 23
+_SLICE = 6 << 20
 _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
@@ -42,8 +42,8 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048) -> Da
                 part = batch.slice(first, last - first)
                 rows = []
                 encoded = words.encode(part.column("text"))
-                for doc_id, own in zip(part.column("doc_id").to_pylist(), encoded, strict=True):
-                    ids = own.tobytes() + END_OF_TEXT.to_bytes(4, "little")
+                for doc_id, found in zip(part.column("doc_id").to_pylist(), encoded, strict=True):
+                    ids = found.tobytes() + END_OF_TEXT.to_bytes(4, "little")
                     for k, at in enumerate(range(0, len(ids), 4 * capacity)):
                         own = ids[at:at + 4 * capacity]
                         rows.append((doc_id, k, at // 4, len(own) // 4, zlib.crc32(own)))

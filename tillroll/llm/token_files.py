@@ -34,7 +34,7 @@ from tillroll.llm.warc import open_folder
 from tillroll.llm.word_ids import encoder
 
 END_OF_TEXT = 0
-_SLICE, _READ = 1 << 23, 1 << 22
+_SLICE, _READ = 6 << 20, 1 << 22
 _HEAD, _DATA = "<QI", "<qI"
 _ENTRY = np.dtype([("at", "<i8"), ("size", "<i8"), ("before", "<i8")])
 SHARDS = "number long, file string, width int, records long, tokens long"

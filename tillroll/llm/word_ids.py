@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 # White space as tokenisers see it.
 _SPACE = r"\t-\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
 _RUN = 2000
-_KEPT_PARTS = 2_000_000
+_KEPT_PARTS = 1_500_000
 
 
 class WordIds:
@@ -97,6 +97,7 @@ class WordIds:
             odd = np.unique(np.searchsorted(rows, np.flatnonzero(opens | closes), "right") - 1).tolist()
             for row, own in zip(odd, self._encode([texts[row].as_py() for row in odd]), strict=True):
                 found[row] = own
+        pa.default_memory_pool().release_unused()  # Arrow would keep it from other processes
         return found
 
 
