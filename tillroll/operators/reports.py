@@ -19,18 +19,14 @@ METRIC_COLUMNS = ("TotalSales", "TotalQuantity", "AvgProfitMargin",
                   "SalesCategory_in_sales_final", "ProfitCategory")
 
 
-def product_metrics(enriched: DataFrame) -> DataFrame:
-    """One row per full product key: usual description, metrics and tiers."""
-    lines = known(enriched, *PRODUCT_KEY)
-    counts = lines.groupBy(*PRODUCT_KEY, "Description").agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.max("Product_Performance_TotalSales").alias("TotalSales"),
-        *[F.max(c).alias(c) for c in METRIC_COLUMNS[1:]])
-    best = counts.groupBy(*PRODUCT_KEY).agg(
-        F.min(F.struct((-F.col("_n")).alias("neg"), F.col("Description").isNull().alias("is_null"),
-                       F.col("Description").alias("d"))).alias("_best"),
-        *[F.max(c).alias(c) for c in METRIC_COLUMNS])
-    return best.select(*PRODUCT_KEY, F.col("_best.d").alias("Description"), *METRIC_COLUMNS)
+def product_metrics(lines: DataFrame, metrics: DataFrame) -> DataFrame:
+    """One row per full product key: usual description, metrics and tiers.
+
+    ``lines`` have filled descriptions; ``metrics`` are those of
+    ``product_performance`` and join the descriptions key by key, not line by line.
+    """
+    usual = group_mode(lines, "Description", list(PRODUCT_KEY), nulls_vote=True)
+    return metrics.join(usual, list(PRODUCT_KEY)).select(*PRODUCT_KEY, "Description", *METRIC_COLUMNS)
 
 
 def top_products(enriched: DataFrame, n: int = 10) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql.types import (DataType, DecimalType, DoubleType, FloatType, Int
                                LongType, StringType, TimestampNTZType, TimestampType)
 
 from tillroll.functions.calendar import with_calendar
+from tillroll.functions.cells import PRICE_TYPE
 from tillroll.functions.money import DEFAULT_COST_RATIO
 from tillroll.functions.tiers import TIER_LABELS
 from tillroll.operators.clean import valid_sales
@@ -51,8 +52,8 @@ PUBLISHED: list[tuple[str, DataType]] = [
 # Exact working types: decimals for money and wall-clock time.  Reports that
 # sum money should start from these, then cast with ``conform`` at the end.
 PUBLISHED_EXACT: list[tuple[str, DataType]] = [
-    (name, {"InvoiceDate": TimestampNTZType(), "UnitPrice": DecimalType(20, 6),
-            "Product_Performance_TotalSales": DecimalType(38, 6)}.get(name, dtype))
+    (name, {"InvoiceDate": TimestampNTZType(), "UnitPrice": PRICE_TYPE,
+            "Product_Performance_TotalSales": DecimalType(38, PRICE_TYPE.scale)}.get(name, dtype))
     for name, dtype in PUBLISHED
 ]
 

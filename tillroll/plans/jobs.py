@@ -42,6 +42,11 @@ def valid(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clean.valid_sales(typed(spark, tables_dir))
 
 
+def dated(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed sale lines with calendar columns: all that reports on sales alone read."""
+    return with_calendar(valid(spark, tables_dir))
+
+
 def enriched(spark: SparkSession, tables_dir: str, keep_sources: bool = False) -> DataFrame:
     """The enriched lines in exact working types."""
     return enrich_plan.enrich_exact(typed(spark, tables_dir), keep_sources=keep_sources)
@@ -217,60 +222,66 @@ def price_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def product_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The dashboard's per-product table."""
-    return for_report(reports.product_metrics(enriched(spark, tables_dir)))
+    lines = _valid_with_year(spark, tables_dir)
+    return for_report(reports.product_metrics(impute.fill_description(lines),
+                                              performance.product_performance(lines)))
 
 
 def top_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten best-selling products overall."""
-    return for_report(reports.top_products(enriched(spark, tables_dir)))
+    return for_report(reports.top_products(impute.fill_description(valid(spark, tables_dir))))
 
 
 def top_products_by_country_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten best-selling products within each year and country."""
-    return for_report(reports.top_products_within(enriched(spark, tables_dir)))
+    return for_report(reports.top_products_within(dated(spark, tables_dir)))
 
 
 def sales_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines, quantity, sales and products per country."""
-    return for_report(reports.sales_by(enriched(spark, tables_dir), ["Country"]))
+    return for_report(reports.sales_by(dated(spark, tables_dir), ["Country"]))
 
 
 def profitability(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sales, cost, profit and margin per product and country."""
-    return for_report(reports.profitability(enriched(spark, tables_dir)))
+    return for_report(reports.profitability(dated(spark, tables_dir)))
 
 
 def dashboard_slice(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Totals of each saved dashboard filter."""
     filters = read_table(spark, tables_dir, DASHBOARD_FILTERS)
-    return for_report(reports.dashboard_slices(enriched(spark, tables_dir), filters))
+    lines = _valid_with_year(spark, tables_dir)
+    tiers = performance.sales_tier(performance.sales_volume(lines)).select(
+        *performance.PRODUCT_KEY, F.col("SalesCategory").alias("SalesCategory_in_sales_final"))
+    tiered = impute.fill_customer(lines).join(tiers, list(performance.PRODUCT_KEY), "left")
+    return for_report(reports.dashboard_slices(tiered, filters))
 
 
 def sales_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sales by year and country, by year and overall."""
-    return for_report(reports.sales_rollup(enriched(spark, tables_dir)))
+    return for_report(reports.sales_rollup(dated(spark, tables_dir)))
 
 
 def country_share_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each country's share of its year's sales and its rank."""
-    return for_report(reports.country_share_by_year(enriched(spark, tables_dir)))
+    return for_report(reports.country_share_by_year(dated(spark, tables_dir)))
 
 
 # ---------------------------------------------------------------- analyses
 
 def seasonal_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly sales per country and the change from the previous month."""
-    return for_report(insights.monthly_trend(enriched(spark, tables_dir)))
+    return for_report(insights.monthly_trend(dated(spark, tables_dir)))
 
 
 def sales_by_weekday_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines and sales per weekday and hour."""
-    return for_report(insights.time_profile(enriched(spark, tables_dir)))
+    return for_report(insights.time_profile(dated(spark, tables_dir)))
 
 
 def demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Seasonal-mean quantity per product for the three months after the data."""
-    return for_report(insights.seasonal_forecast(enriched(spark, tables_dir)))
+    return for_report(insights.seasonal_forecast(dated(spark, tables_dir)))
 
 
 def customer_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -290,7 +301,7 @@ def product_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def invoice_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per invoice totals, customer and time."""
-    return for_report(insights.invoice_summary(enriched(spark, tables_dir)))
+    return for_report(insights.invoice_summary(_filled(spark, tables_dir)))
 
 
 def value_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -300,7 +311,7 @@ def value_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def product_yoy_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Year-over-year sales growth per product."""
-    return for_report(insights.yearly_growth(enriched(spark, tables_dir)))
+    return for_report(insights.yearly_growth(dated(spark, tables_dir)))
 
 
 def monthly_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -336,18 +347,18 @@ def product_price_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def basket_size_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Invoices, mean lines and mean and median value per month."""
-    invoices = insights.invoice_summary(enriched(spark, tables_dir))
+    invoices = insights.invoice_summary(valid(spark, tables_dir))
     return insights.basket_size_by_month(invoices)
 
 
 def daily_sales_running_total(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily sales and the year-to-date total."""
-    return for_report(insights.daily_running_total(enriched(spark, tables_dir)))
+    return for_report(insights.daily_running_total(dated(spark, tables_dir)))
 
 
 def moving_average_7d(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily sales per country with the trailing seven-day average."""
-    return for_report(insights.moving_average(enriched(spark, tables_dir)))
+    return for_report(insights.moving_average(dated(spark, tables_dir)))
 
 
 def customer_purchase_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -357,7 +368,7 @@ def customer_purchase_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def slow_movers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Products without a sale in the last ninety days of the data."""
-    return for_report(insights.slow_movers(enriched(spark, tables_dir)))
+    return for_report(insights.slow_movers(dated(spark, tables_dir)))
 
 
 # ---------------------------------------------------------------- landing and publishing
@@ -463,7 +474,7 @@ def churn_propensity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def demand_forecast_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Learned forecast of the last three months from the months before."""
-    return forecast.learned_forecast(enriched(spark, tables_dir))
+    return forecast.learned_forecast(dated(spark, tables_dir))
 
 
 def returns_by_country_month(spark: SparkSession, tables_dir: str) -> DataFrame:
