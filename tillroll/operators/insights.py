@@ -405,3 +405,20 @@ def returns_by_month(typed: DataFrame, by: str = "Country") -> DataFrame:
         F.count(F.lit(1)).alias("lines"),
         F.sum(-F.col("Quantity").cast("bigint")).alias("returned_quantity"),
         F.coalesce(F.sum(-sales_value()), F.lit(0)).alias("returned_value"))
+
+
+def restatements(valid: DataFrame, files: DataFrame) -> DataFrame:
+    """How each month's sales grew as files landed: one row per month of sale and month of landing.
+
+    ``files`` are the loaded files with the time they were modified.  sales_to_date adds up
+    a month's sales over the months of landing; complete_share is its share of all that
+    has landed for the month, so the last one is 1.
+    """
+    landed = files.select(F.col("file_path").alias("source_file"), month_start(F.col("modified_at")).alias("landed_month"))
+    per = (known(valid, "InvoiceDate").join(landed, "source_file")
+           .groupBy(month_start(F.col("InvoiceDate")).alias("month"), "landed_month")
+           .agg(F.count(F.lit(1)).alias("lines"), F.sum(sales_value()).alias("added_sales")))
+    month = Window.partitionBy("month")  # one row per month of landing
+    so_far = F.sum("added_sales").over(month.orderBy("landed_month").rowsBetween(Window.unboundedPreceding, 0))
+    return per.select("month", "landed_month", "lines", "added_sales", so_far.alias("sales_to_date"),
+                      (so_far.cast("double") / F.sum("added_sales").over(month).cast("double")).alias("complete_share"))

@@ -23,6 +23,7 @@ from tillroll.sources import landing
 from tillroll.sources.published import publish, read_published, with_day
 from tillroll.sources.tables import (COSTS, DASHBOARD_FILTERS, LINES, LISTING, LOAD_LOG, read_lines,
                                      read_table)
+from tillroll.sources.warehouse import export_lines, read_export
 
 
 # ---------------------------------------------------------------- inputs
@@ -408,6 +409,19 @@ def publish_enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_published(spark, target).select(*refresh_plan.PUBLISHED_WITH_DAY)
 
 
+def warehouse_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export the enriched lines as plain load files for the warehouse and read them back."""
+    target = new_work_dir(spark, "export")
+    lines = enriched_lines(spark, tables_dir)
+    export_lines(lines, target)
+    return read_export(spark, target, lines.schema)
+
+
+def sales_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each month's sales grew as later files landed."""
+    return for_report(insights.restatements(valid(spark, tables_dir), landing_discover(spark, tables_dir)))
+
+
 # ---------------------------------------------------------------- graphs, sketches, models
 
 def product_copurchase_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -38,7 +38,7 @@ CHAIN = [
     "parse_timestamp", "customer_id_cast", "date_year", "date_month", "date_month_name",
     "date_day_of_week", "date_day_name", "impute_customer", "impute_description",
     "dashboard_filter", "sink_overwrite", "sink_partitioned", "sink_clustered",
-    "returns_by_country_month", "customer_value_bands",
+    "returns_by_country_month", "customer_value_bands", "warehouse_export", "sales_restatements",
 ]
 
 
