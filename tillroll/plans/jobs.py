@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.calendar import CALENDAR_COLUMNS, with_calendar
 from tillroll.functions.money import DEFAULT_COST_RATIO
 from tillroll.operators import (clean, customers, forecast, graph, impute, insights, modes,
-                                performance, quality, reports, sketches)
+                                patterns, performance, quality, reports, sketches)
 from tillroll.plans import enrich as enrich_plan
 from tillroll.plans import refresh as refresh_plan
 from tillroll.plans.output import for_report
@@ -499,3 +499,18 @@ def returns_by_country_month(spark: SparkSession, tables_dir: str) -> DataFrame:
 def customer_value_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customers in equal-count spending bands within each country."""
     return for_report(customers.value_bands(_filled(spark, tables_dir)))
+
+
+def basket_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which product customers add when they buy two or more certain others."""
+    return patterns.basket_rules(valid(spark, tables_dir))
+
+
+def purchase_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Common orders in which customers buy products, and how often the last step follows."""
+    return patterns.purchase_sequences(insights.direct_customer_lines(_filled(spark, tables_dir)))
+
+
+def sales_level_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Months in which a product's monthly sales changed suddenly and stayed at a new level."""
+    return patterns.level_shifts(valid(spark, tables_dir))
