@@ -180,3 +180,14 @@ def test_languages_of_odd_texts(spark):
 def test_empty_tables_give_no_rows(spark, operator):
     assert operator(spark.createDataFrame([], SCHEMA)).count() == 0
     assert operator(corpus(spark, ODD[:2])) is not None
+
+
+@pytest.mark.parametrize("stage, names", [
+    (near_lines.remove_lines, ["_id", "_lines"]),
+    (mixing.mix_documents, ["_doc_id", "_source", "_SIZE", "_copies", "_copy"])])
+def test_columns_named_like_those_of_a_stage(spark, stage, names):
+    docs = corpus(spark)
+    named = docs.select("*", *[F.lit(7).alias(n) for n in names])
+    found = stage(named)
+    assert found.columns == named.columns
+    assert sorted(map(str, found.select(docs.columns).collect())) == sorted(map(str, stage(docs).collect()))

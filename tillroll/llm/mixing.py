@@ -16,6 +16,7 @@ import random
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.llm.tables import free_names
 from tillroll.operators.ranking import with_position
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -104,11 +105,12 @@ def mix_documents(docs: DataFrame, **options) -> DataFrame:
     Rows that share doc_id, source and size are taken equally often, their
     copies divided evenly and rounded up.
     """
+    doc_id, source, size, copies, copy = free_names(docs, "_doc_id", "_source", "_size", "_copies", "_copy")
     drawn = draw_copies(docs, **options).groupBy("doc_id", "source", "size").agg(
-        F.ceil(F.avg("copies")).cast("int").alias("_copies")).where("_copies > 0")
-    drawn = drawn.select(*[F.col(c).alias(f"_{c}") for c in ("doc_id", "source", "size")], "_copies")
-    size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
-    kept = docs.join(drawn, docs.doc_id.eqNullSafe(F.col("_doc_id"))
-                     & docs.source.eqNullSafe(F.col("_source")) & (size == F.col("_size")))
-    return (kept.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies")))
+        F.ceil(F.avg("copies")).cast("int").alias("copies")).where("copies > 0").select(
+        F.col("doc_id").alias(doc_id), F.col("source").alias(source), F.col("size").alias(size), F.col("copies").alias(copies))
+    own_size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
+    kept = docs.join(drawn, docs.doc_id.eqNullSafe(F.col(doc_id))
+                     & docs.source.eqNullSafe(F.col(source)) & (own_size == F.col(size)))
+    return (kept.withColumn(copy, F.explode(F.sequence(F.lit(1), copies)))
             .select(*[docs[c] for c in docs.columns]))

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.size_classes import class_of, count_classes
-from tillroll.llm.tables import stored
+from tillroll.llm.tables import free_names, stored
 from tillroll.llm.textbytes import hash_words, mix, slices, utf8
 
 MIN_WORDS = 8  # of the longer of two lines that are one word apart
@@ -209,16 +209,17 @@ def find_repeats(docs: DataFrame) -> DataFrame:
 def remove_lines(docs: DataFrame) -> DataFrame:
     """``docs`` without repeated lines; documents that lose their whole text go.
 
-    All columns stay; n_chars, if there is one, follows the new text.
+    All columns stay, whatever their names; n_chars, if there is one, follows the new text.
     """
-    found = find_repeats(docs).select(F.col("doc_id").alias("_id"), F.col("lines").alias("_lines"))
-    kept = F.filter(F.split("text", "\n"), lambda _, at: ~F.array_contains("_lines", at))
-    text = F.when(F.col("_lines").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
-    left = (docs.join(found, F.col("doc_id").eqNullSafe(F.col("_id")), "left").withColumn("text", text)
-            .where(F.col("_lines").isNull() | F.col("text").rlike(r"[^\x20\x09-\x0D]")))
+    own, gone = free_names(docs, "_id", "_lines")
+    found = find_repeats(docs).select(F.col("doc_id").alias(own), F.col("lines").alias(gone))
+    kept = F.filter(F.split("text", "\n"), lambda _, at: ~F.array_contains(gone, at))
+    text = F.when(F.col(gone).isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
+    left = (docs.join(found, F.col("doc_id").eqNullSafe(F.col(own)), "left").withColumn("text", text)
+            .where(F.col(gone).isNull() | F.col("text").rlike(r"[^\x20\x09-\x0D]")))
     if "n_chars" in docs.columns:
         left = left.withColumn("n_chars", F.when(
-            F.col("_lines").isNull(), F.col("n_chars")).otherwise(F.char_length("text").cast("long")))
+            F.col(gone).isNull(), F.col("n_chars")).otherwise(F.char_length("text").cast("long")))
     return left.select(docs.columns)
 
 
