@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tillroll.operators.clean import RAW_COLUMNS, type_lines
 from tillroll.plans.enrich import enrich, enrich_exact
 from tillroll.plans.erase import forget_customer
+from tillroll.plans.jobs import margin_tiers_with_costs
 from tillroll.plans.reconcile import reconcile
 from tillroll.plans.refresh import published_rows, refresh
 from tillroll.sources import landing
@@ -129,3 +130,13 @@ def test_published_prices_keep_their_digits(spark):
     typed = type_lines(spark.createDataFrame([line(i, "1", "A", "7", "f", price=p) for i, p in enumerate(prices)], RAW))
     assert [r.UnitPrice for r in enrich(typed).orderBy("index").collect()] == [float(p) for p in prices]
     assert str(enrich_exact(typed).first().Product_Performance_TotalSales) == "246913578024693.4691365800"
+
+
+def test_margins_follow_each_product_cost(spark):
+    folder = tempfile.mkdtemp(prefix="costs-")
+    spark.createDataFrame([line(i, "1", code, "7", "f") for i, code in enumerate("ABCDE")], RAW).write.parquet(
+        f"{folder}/invoice_lines.parquet")
+    costs = [("A", 0.5), ("B", None), ("C", 1.2), ("D", float("nan")), ("unsold", 0.1)]  # E has no cost on file
+    spark.createDataFrame(costs, "StockCode string, cost_ratio double").write.parquet(f"{folder}/product_costs.parquet")
+    found = {r.StockCode: (r.AvgProfitMargin, r.ProfitCategory) for r in margin_tiers_with_costs(spark, folder).collect()}
+    assert found == {"A": (0.5, "Low"), "B": (0.2, "Low"), "D": (0.2, "Medium"), "E": (0.2, "Medium"), "C": (-0.2, "High")}
