@@ -1,19 +1,21 @@
 """Remove bytes that an earlier document also holds, in runs of 50 bytes and more.
 
-Two equal runs of 50 bytes pick the same anchor in them: the 32 bytes with the
+Two equal runs of 50 bytes pick the same anchor in them: the 24 bytes with the
 smallest hash.  Anchors whose hash occurs once in the corpus have no partner.
-The others are kept with the bytes around them.  Where these are the same for
-all occurrences of an anchor, the first document that has it is all there is to
-know.  Other surroundings go into shards by anchor, whose Burrows-Wheeler
-transforms are merged by refining their interleave; the groups of suffixes with
-a whole run in common tell which document has each run first.  A short code
-stands for the anchor there, as it is the same in all runs that can be equal.
+The others are noted with their place and a hash of the bytes around them.
+Where this is the same for all occurrences of an anchor, the first document
+that has it is all there is to know.  Only for the other anchors are the
+surrounding bytes themselves read again from the texts.  They go into shards by
+anchor, whose Burrows-Wheeler transforms are merged by refining their
+interleave; the groups of suffixes with a whole run in common tell which
+document has each run first.  A short code stands for the anchor there, as it
+is the same in all runs that can be equal.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -26,11 +28,10 @@ from tillroll.llm.size_classes import class_of, count_classes
 from tillroll.llm.tables import stored
 from tillroll.llm.textbytes import mix, slices, utf8
 
-RUN, ANCHOR = 50, 32
+RUN, ANCHOR = 50, 24
 _AHEAD = RUN - ANCHOR  # bytes of a run that may precede its anchor
 _CODE = 8  # letters that stand for an anchor
-_BASE = np.uint64(0x9E3779B97F4A7C15)
-_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
+_BASE, _OTHER_BASE = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 _MOST_TOGETHER = 20_000  # surroundings of one anchor that a task merges
 _MOST_COPIED = 50_000  # texts whose exact copies are told without a search
 _FILTER_BITS = 25
@@ -44,15 +45,21 @@ def _slide(values: np.ndarray, width: int, pick) -> np.ndarray:
     return pick(values[:len(values) - (width - reach)], values[width - reach:]) if width > reach else values
 
 
+def _hash_sums(text: np.ndarray, base: np.uint64) -> tuple[np.ndarray, np.ndarray]:
+    """Running sums whose differences hash any stretch, and factors that make equal stretches equal."""
+    inverse = np.uint64(pow(int(base), -1, 1 << 64))
+    values = (text.astype(np.uint64) + np.uint64(1)) * np.cumprod(np.full(len(text), base))
+    return np.append(np.zeros(1, np.uint64), np.cumsum(values)), np.cumprod(np.full(len(text) + 1, inverse))
+
+
 def find_anchors(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Places and hashes of the anchors of all runs in texts that lie end to end."""
     low, high = int(ends[0]), int(ends[-1])
     size = high - low
     if size < RUN:
         return np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(
-        (data[low:high].astype(np.uint64) + np.uint64(1)) * np.cumprod(np.full(size, _BASE)))])
-    grams = mix((sums[ANCHOR:] - sums[:-ANCHOR]) * np.cumprod(np.full(size - ANCHOR + 1, _INVERSE))) | np.uint64(1)
+    sums, factors = _hash_sums(data[low:high], _BASE)
+    grams = mix((sums[ANCHOR:] - sums[:-ANCHOR]) * factors[:size - ANCHOR + 1]) | np.uint64(1)
     least = _slide(grams, _AHEAD + 1, np.minimum)
     # Runs that would span two texts don't count.
     cuts = (ends[1:-1] - low)
@@ -71,37 +78,83 @@ def _tokens(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
         yield find_anchors(data, ends[first:last + 1])[1]
 
 
-def _surroundings(docs: DataFrame) -> DataFrame:
-    """Anchors that may repeat: doc, mark, at (start of the surrounding), anchor, ahead, around.
+def _places(batch: pa.RecordBatch, wanted: Callable[[np.ndarray], np.ndarray]) -> Iterator[tuple[np.ndarray, ...]]:
+    """Wanted anchors of each slice of a batch: row, anchor, its place, start and stop of its surrounding, and id.
 
-    ``around`` holds up to 18 bytes before the anchor, ``ahead`` of them, and up to 18 after it.
+    A surrounding reaches from 26 bytes before the anchor to 26 after it, as far as the text goes; it
+    holds all runs that may pick the anchor.  ``id`` is a hash of it and of the anchor's place in it.
     """
+    data, ends = utf8(batch.column("text"))
+    for first, last in slices(ends):
+        at, anchors = find_anchors(data, ends[first:last + 1])
+        chosen = wanted(anchors)
+        at, anchors = at[chosen], anchors[chosen]
+        row = np.searchsorted(ends, at, "right") - 1
+        start, stop = np.maximum(at - _AHEAD, ends[row]), np.minimum(at + RUN, ends[row + 1])
+        low = ends[first]
+        sums, factors = _hash_sums(data[low:ends[last]], _OTHER_BASE)
+        ids = mix((sums[stop - low] - sums[start - low]) * factors[start - low] + (at - start).astype(np.uint64) * _BASE)
+        yield row, anchors, at, start, stop, ids
+
+
+def _seeds(docs: DataFrame) -> DataFrame:
+    """Anchors that may repeat: doc, mark, at (start of the surrounding), runs (in it), anchor, id."""
     shared = docs.sparkSession.sparkContext.broadcast(count_classes(docs.select("text"), _tokens))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            starts = utf8(batch.column("text"))[1]
+            for row, anchors, _, start, stop, ids in _places(batch, lambda a: class_of(a, shared.value) > 0):
+                yield pa.record_batch({
+                    "doc": batch.column("doc").take(pa.array(row)), "mark": batch.column("mark").take(pa.array(row)),
+                    "at": pa.array((start - starts[row]).astype(np.int32)),
+                    "runs": pa.array((stop - start - RUN + 1).astype(np.int32)),
+                    "anchor": pa.array(anchors.view(np.int64)), "id": pa.array(ids.view(np.int64))})
+
+    return stored(docs.mapInArrow(run, "doc long, mark long, at int, runs int, anchor long, id long"), "anchors")
+
+
+def _groups_of(anchors: DataFrame) -> np.ndarray:
+    """One bit for each of 2**25 groups of anchors: whether the table has any of the group."""
+    group = F.shiftrightunsigned("anchor", 64 - _FILTER_BITS) + 1  # buckets count from 1
+    buckets = anchors.select(group.alias("group")).groupBy(F.bitmap_bucket_number("group").alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("group")).alias("bits")).collect()  # 2**25 bits in all
+    table = np.zeros(1 << (_FILTER_BITS - 3), np.uint8)
+    for row in buckets:
+        own = np.frombuffer(row["bits"], np.uint8)
+        table[(row["bucket"] - 1) * len(own):row["bucket"] * len(own)] = own
+    return table
+
+
+def _in_groups(anchors: np.ndarray, table: np.ndarray) -> np.ndarray:
+    group = anchors.view(np.uint64) >> np.uint64(64 - _FILTER_BITS)
+    return (table[group >> np.uint64(3)] >> (group & np.uint64(7)).astype(np.uint8)) & 1 > 0
+
+
+def _surroundings(docs: DataFrame, anchors: DataFrame) -> DataFrame:
+    """Distinct surroundings of at least these anchors, and the first document of each.
+
+    ``around`` holds the bytes before the anchor, ``ahead`` of them, and those after it.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(_groups_of(anchors))
     place = np.arange(2 * _AHEAD)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            data, ends = utf8(batch.column("text"))
-            for first, last in slices(ends):
-                at, anchors = find_anchors(data, ends[first:last + 1])
-                again = class_of(anchors, shared.value) > 0
-                at, anchors = at[again], anchors[again]
-                row = np.searchsorted(ends, at, "right") - 1
-                start = np.maximum(at - _AHEAD, ends[row])
-                ahead = at - start
-                length = np.minimum(at + RUN, ends[row + 1]) - start - ANCHOR
+            data = utf8(batch.column("text"))[0]
+            for row, found, at, start, stop, ids in _places(batch, lambda a: _in_groups(a, shared.value)):
+                ahead, length = at - start, stop - start - ANCHOR
                 source = start[:, None] + place + ANCHOR * (place >= ahead[:, None])
                 around = data[source[place < length[:, None]]]
                 offsets = np.concatenate([[0], np.cumsum(length)]).astype(np.int32)
                 yield pa.record_batch({
-                    "doc": batch.column("doc").take(pa.array(row)), "mark": batch.column("mark").take(pa.array(row)),
-                    "at": pa.array(start - ends[row]), "anchor": pa.array(anchors.view(np.int64)),
-                    "ahead": pa.array(ahead, pa.int32()),
+                    "doc": batch.column("doc").take(pa.array(row)), "anchor": pa.array(found.view(np.int64)),
+                    "id": pa.array(ids.view(np.int64)), "ahead": pa.array(ahead, pa.int32()),
                     "around": pa.Array.from_buffers(pa.binary(), len(at), [
                         None, pa.py_buffer(offsets.tobytes()), pa.py_buffer(around.tobytes())])})
 
-    found = docs.mapInArrow(run, "doc long, mark long, at long, anchor long, ahead int, around binary")
-    return stored(found, "anchors").withColumn("id", F.xxhash64("anchor", "ahead", "around"))
+    return docs.mapInArrow(run, "doc long, anchor long, id long, ahead int, around binary").groupBy(
+        "anchor", "id", "ahead", "around").agg(F.min("doc").alias("lo"))
 
 
 def coded_texts(anchors: np.ndarray, ahead: np.ndarray, around: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -122,7 +175,8 @@ def _merge_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         texts, lengths = coded_texts(
             rows["anchor"].to_numpy(), rows["ahead"].to_numpy(), rows["around"].combine_chunks())
         found = first_owners(texts, lengths, rows["lo"].to_numpy(), _AHEAD + _CODE)
-        return pa.record_batch({"id": rows["id"].combine_chunks(), "firsts": pa.array(list(found), pa.list_(pa.int64()))})
+        return pa.record_batch({"anchor": rows["anchor"].combine_chunks(), "id": rows["id"].combine_chunks(),
+                                "firsts": pa.array(list(found), pa.list_(pa.int64()))})
 
     held: pa.Table | None = None
     for batch in batches:
@@ -138,49 +192,24 @@ def _merge_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield owners(held)
 
 
-def _differing(seeds: DataFrame, anchors: DataFrame) -> DataFrame:
-    """Seeds whose anchor may have several surroundings, told by one bit per group of anchors."""
-    group = F.shiftrightunsigned("anchor", 64 - _FILTER_BITS) + 1  # buckets count from 1
-    buckets = anchors.where("low != high").select(group.alias("group")).groupBy(
-        F.bitmap_bucket_number("group").alias("bucket")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position("group")).alias("bits")).collect()  # 2**25 bits in all
-    table = np.zeros(1 << (_FILTER_BITS - 3), np.uint8)
-    for row in buckets:
-        own = np.frombuffer(row["bits"], np.uint8)
-        table[(row["bucket"] - 1) * len(own):row["bucket"] * len(own)] = own
-    shared = seeds.sparkSession.sparkContext.broadcast(table)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        passing = np.unpackbits(shared.value, bitorder="little").astype(bool)
-        for batch in batches:
-            own = batch.column("anchor").to_numpy().view(np.uint64) >> np.uint64(64 - _FILTER_BITS)
-            yield batch.filter(pa.array(passing[own]))
-
-    return seeds.select("anchor", "ahead", "around", "doc").mapInArrow(
-        run, "anchor long, ahead int, around binary, doc long")
+def _first_documents(docs: DataFrame, anchors: DataFrame) -> DataFrame:
+    """Per surrounding (anchor, id) with a partner: the first document of each run in it.
 
-
-def _first_documents(seeds: DataFrame) -> DataFrame:
-    """Per distinct surrounding (id) with a partner: the first document of each run in it.
-
-    One number stands for all runs if they have the same first document.
+    ``anchors`` are those of several documents.  One number stands for all runs
+    if they have the same first document.
     """
-    anchors = stored(seeds.groupBy("anchor").agg(
-        F.min("id").alias("low"), F.max("id").alias("high"), F.min("doc").alias("lo"), F.max("doc").alias("hi"))
-        .where("lo < hi").select("anchor", "low", "high", "lo"), "anchor-owners")
-    alone = anchors.where("low = high").select(F.col("low").alias("id"), F.array("lo").alias("firsts"))
-    around = stored(_differing(seeds, anchors).groupBy("anchor", "ahead", "around").agg(F.min("doc").alias("lo"))
-                    .withColumn("id", F.xxhash64("anchor", "ahead", "around")), "surroundings")
+    alone = anchors.where("low = high").select("anchor", F.col("low").alias("id"), F.array("lo").alias("firsts"))
+    around = stored(_surroundings(docs, anchors.where("low != high")), "surroundings")
     crowded = stored(around.groupBy("anchor").count().where(F.col("count") > _MOST_TOGETHER).select("anchor"), "crowded")
     merged = (around.join(crowded, "anchor", "left_anti").repartition("anchor").sortWithinPartitions("anchor")
-              .mapInArrow(_merge_shards, "id long, firsts array<long>"))
+              .mapInArrow(_merge_shards, "anchor long, id long, firsts array<long>"))
     # An anchor with more surroundings than a task should hold has its runs grouped by their bytes.
     runs = around.join(crowded, "anchor").select(
         "id", "lo", "anchor", "ahead", "around", F.explode(F.sequence(F.lit(0), F.col("ahead"))).alias("at")).select(
         "id", "lo", "at", "anchor", (F.col("ahead") - F.col("at")).alias("before"),
         F.substring("around", F.col("at") + 1, F.lit(_AHEAD)).alias("run"))
     key = ["anchor", "before", "run"]
-    large = runs.join(runs.groupBy(*key).agg(F.min("lo").alias("first")), key).groupBy("id").agg(
+    large = runs.join(runs.groupBy(*key).agg(F.min("lo").alias("first")), key).groupBy("anchor", "id").agg(
         F.transform(F.array_sort(F.collect_list(F.struct("at", "first"))), lambda x: x["first"]).alias("firsts"))
     several = merged.unionByName(large).withColumn("firsts", F.when(
         F.array_min("firsts") == F.array_max("firsts"), F.slice("firsts", 1, 1)).otherwise(F.col("firsts")))
@@ -234,13 +263,22 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     """
     marked = _mark_copies(docs)
     others = marked.where("not copy")
-    seeds = _surroundings(others.select("doc", "mark", "text"))
-    firsts = _first_documents(seeds)
+    texts = others.select("doc", "mark", "text")
+    seeds = _seeds(texts)
+    anchors = stored(seeds.groupBy("anchor").agg(
+        F.min("id").alias("low"), F.max("id").alias("high"), F.min("doc").alias("lo"), F.max("doc").alias("hi"))
+        .where("lo < hi").select("anchor", "low", "high", "lo"), "anchor-owners")
+    shared = docs.sparkSession.sparkContext.broadcast(_groups_of(anchors))
+
+    def in_several(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(_in_groups(batch.column("anchor").to_numpy(), shared.value)))
+
     # Runs around one anchor overlap, so what they cover is one span.
-    earlier = F.filter(F.sequence(F.lit(0), F.lit(_AHEAD)), lambda i: (i + _AHEAD <= F.col("length")) & (
-        F.get("firsts", F.least(i, F.size("firsts") - 1)) < F.col("doc")))
-    spans = (seeds.select("doc", "mark", "at", "id", F.octet_length("around").alias("length"))
-             .join(firsts, "id").withColumn("own", earlier).where("size(own) > 0")
+    earlier = F.filter(F.sequence(F.lit(0), F.col("runs") - 1), lambda i: F.get(
+        "firsts", F.least(i, F.size("firsts") - 1)) < F.col("doc"))
+    spans = (seeds.mapInArrow(in_several, seeds.schema).join(_first_documents(texts, anchors), ["anchor", "id"])
+             .withColumn("own", earlier).where("size(own) > 0")
              .groupBy("doc", "mark").agg(F.collect_set(F.struct(
                  (F.col("at") + F.array_min("own")).alias("start"),
                  (F.col("at") + F.array_max("own") + RUN).alias("stop"))).alias("spans")))
