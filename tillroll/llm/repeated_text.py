@@ -69,7 +69,7 @@ def find_anchors(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.nda
     least[np.cumsum(crossing)[:len(least)] > 0] = 0
     edge = np.zeros(_AHEAD, np.uint64)
     chosen = np.flatnonzero(_slide(np.concatenate([edge, least, edge]), _AHEAD + 1, np.maximum) == grams)
-    return chosen + low, grams[chosen]
+    return chosen + low, mix(grams[chosen])  # the smallest hashes, spread evenly again
 
 
 def _tokens(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
