@@ -114,10 +114,10 @@ def _seeds(docs: DataFrame) -> DataFrame:
     return stored(docs.mapInArrow(run, "doc long, mark long, at int, runs int, anchor long, id long"), "anchors")
 
 
-def _groups_of(anchors: DataFrame) -> np.ndarray:
-    """One bit for each of 2**25 groups of anchors: whether the table has any of the group."""
-    group = F.shiftrightunsigned("anchor", 64 - _FILTER_BITS) + 1  # buckets count from 1
-    buckets = anchors.select(group.alias("group")).groupBy(F.bitmap_bucket_number("group").alias("bucket")).agg(
+def _groups_of(rows: DataFrame, column: str) -> np.ndarray:
+    """One bit for each of 2**25 groups of hashes: whether the column has any of the group."""
+    group = F.shiftrightunsigned(column, 64 - _FILTER_BITS) + 1  # buckets count from 1
+    buckets = rows.select(group.alias("group")).groupBy(F.bitmap_bucket_number("group").alias("bucket")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position("group")).alias("bits")).collect()  # 2**25 bits in all
     table = np.zeros(1 << (_FILTER_BITS - 3), np.uint8)
     for row in buckets:
@@ -126,17 +126,17 @@ def _groups_of(anchors: DataFrame) -> np.ndarray:
     return table
 
 
-def _in_groups(anchors: np.ndarray, table: np.ndarray) -> np.ndarray:
-    group = anchors.view(np.uint64) >> np.uint64(64 - _FILTER_BITS)
+def _in_groups(hashes: np.ndarray, table: np.ndarray) -> np.ndarray:
+    group = hashes.view(np.uint64) >> np.uint64(64 - _FILTER_BITS)
     return (table[group >> np.uint64(3)] >> (group & np.uint64(7)).astype(np.uint8)) & 1 > 0
 
 
 def _surroundings(docs: DataFrame, anchors: DataFrame) -> DataFrame:
-    """Distinct surroundings of at least these anchors, and the first document of each.
+    """Distinct surroundings of at least these anchors, and the first and last document of each.
 
     ``around`` holds the bytes before the anchor, ``ahead`` of them, and those after it.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(_groups_of(anchors))
+    shared = docs.sparkSession.sparkContext.broadcast(_groups_of(anchors, "anchor"))
     place = np.arange(2 * _AHEAD)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -154,7 +154,7 @@ def _surroundings(docs: DataFrame, anchors: DataFrame) -> DataFrame:
                         None, pa.py_buffer(offsets.tobytes()), pa.py_buffer(around.tobytes())])})
 
     return docs.mapInArrow(run, "doc long, anchor long, id long, ahead int, around binary").groupBy(
-        "anchor", "id", "ahead", "around").agg(F.min("doc").alias("lo"))
+        "anchor", "id", "ahead", "around").agg(F.min("doc").alias("lo"), F.max("doc").alias("hi"))
 
 
 def coded_texts(anchors: np.ndarray, ahead: np.ndarray, around: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -170,13 +170,18 @@ def coded_texts(anchors: np.ndarray, ahead: np.ndarray, around: pa.Array) -> tup
 
 
 def _merge_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """First owners of all runs in surroundings that come ordered by anchor."""
+    """First owners of all runs in surroundings that come ordered by anchor.
+
+    Surroundings without a run that an earlier document than their last one has are left out.
+    """
     def owners(rows: pa.Table) -> pa.RecordBatch:
         texts, lengths = coded_texts(
             rows["anchor"].to_numpy(), rows["ahead"].to_numpy(), rows["around"].combine_chunks())
         found = first_owners(texts, lengths, rows["lo"].to_numpy(), _AHEAD + _CODE)
+        useful = found.min(axis=1) < rows["hi"].to_numpy()
+        rows = rows.filter(pa.array(useful))
         return pa.record_batch({"anchor": rows["anchor"].combine_chunks(), "id": rows["id"].combine_chunks(),
-                                "firsts": pa.array(list(found), pa.list_(pa.int64()))})
+                                "firsts": pa.array(list(found[useful]), pa.list_(pa.int64()))})
 
     held: pa.Table | None = None
     for batch in batches:
@@ -205,12 +210,13 @@ def _first_documents(docs: DataFrame, anchors: DataFrame) -> DataFrame:
               .mapInArrow(_merge_shards, "anchor long, id long, firsts array<long>"))
     # An anchor with more surroundings than a task should hold has its runs grouped by their bytes.
     runs = around.join(crowded, "anchor").select(
-        "id", "lo", "anchor", "ahead", "around", F.explode(F.sequence(F.lit(0), F.col("ahead"))).alias("at")).select(
-        "id", "lo", "at", "anchor", (F.col("ahead") - F.col("at")).alias("before"),
+        "id", "lo", "hi", "anchor", "ahead", "around", F.explode(F.sequence(F.lit(0), F.col("ahead"))).alias("at")).select(
+        "id", "lo", "hi", "at", "anchor", (F.col("ahead") - F.col("at")).alias("before"),
         F.substring("around", F.col("at") + 1, F.lit(_AHEAD)).alias("run"))
     key = ["anchor", "before", "run"]
-    large = runs.join(runs.groupBy(*key).agg(F.min("lo").alias("first")), key).groupBy("anchor", "id").agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("at", "first"))), lambda x: x["first"]).alias("firsts"))
+    large = runs.join(runs.groupBy(*key).agg(F.min("lo").alias("first")), key).groupBy("anchor", "id", "hi").agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("at", "first"))), lambda x: x["first"]).alias("firsts")).where(
+        F.array_min("firsts") < F.col("hi")).drop("hi")
     several = merged.unionByName(large).withColumn("firsts", F.when(
         F.array_min("firsts") == F.array_max("firsts"), F.slice("firsts", 1, 1)).otherwise(F.col("firsts")))
     return alone.unionByName(several)
@@ -268,16 +274,17 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     anchors = stored(seeds.groupBy("anchor").agg(
         F.min("id").alias("low"), F.max("id").alias("high"), F.min("doc").alias("lo"), F.max("doc").alias("hi"))
         .where("lo < hi").select("anchor", "low", "high", "lo"), "anchor-owners")
-    shared = docs.sparkSession.sparkContext.broadcast(_groups_of(anchors))
+    firsts = stored(_first_documents(texts, anchors), "first-documents")
+    shared = docs.sparkSession.sparkContext.broadcast(_groups_of(firsts, "id"))
 
-    def in_several(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def with_partner(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.filter(pa.array(_in_groups(batch.column("anchor").to_numpy(), shared.value)))
+            yield batch.filter(pa.array(_in_groups(batch.column("id").to_numpy(), shared.value)))
 
     # Runs around one anchor overlap, so what they cover is one span.
     earlier = F.filter(F.sequence(F.lit(0), F.col("runs") - 1), lambda i: F.get(
         "firsts", F.least(i, F.size("firsts") - 1)) < F.col("doc"))
-    spans = (seeds.mapInArrow(in_several, seeds.schema).join(_first_documents(texts, anchors), ["anchor", "id"])
+    spans = (seeds.mapInArrow(with_partner, seeds.schema).join(firsts, ["anchor", "id"])
              .withColumn("own", earlier).where("size(own) > 0")
              .groupBy("doc", "mark").agg(F.collect_set(F.struct(
                  (F.col("at") + F.array_min("own")).alias("start"),
