@@ -163,6 +163,15 @@ def test_rare_languages_are_learned(spark):
     assert [r.lang_pred for r in found] == ["rare"] * 3
 
 
+def test_uncommon_words_dont_point_to_a_small_language():
+    # Made-up words: one language has 30,000 of them, the other 40.
+    large = {("large", "".join(chr(97 + i // 26**k % 26) for k in range(4))): 1 + 30_000 // (i + 1) for i in range(30_000)}
+    model = language.build_model(large | {("small", f"zz{chr(97 + i % 26)}{chr(97 + i // 26)}q"): 1 for i in range(40)})
+    rows, known = language._Rows(model), [w for _, w in large][10_000:]
+    assert {language.predict(" ".join(known[i:i + 20]), rows)[0] for i in range(0, 4000, 20)} == {"large"}
+    assert language.predict("zzaaq zzbaq", rows)[0] == "small"
+
+
 def test_languages_of_odd_texts(spark):
     docs = corpus(spark)
     for model in (language.learn_languages(docs), language.build_model({})):

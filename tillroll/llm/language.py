@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 _WORD = re.compile(r"[^\W\d_]+")
 _LONGEST = 5
-_SMOOTHING = 0.5
+_SHARED = 0.01  # weight of the frequency over all languages
 _KEPT_WORDS = 400_000
 _DRAW = 1 << 40
 _LEAST_WORDS = 1_000  # per language
@@ -40,8 +40,12 @@ class LanguageModel:
 
 
 def _log_shares(counts: np.ndarray) -> np.ndarray:
-    counts = counts + _SMOOTHING
-    return np.log(counts / counts.sum(axis=0)).astype(np.float32)
+    """Log frequencies per language, mixed with the frequency over all of them.
+
+    So a word that a language lacks has the same floor in all, however little text some have.
+    """
+    shares = (counts + 1e-9) / (counts + 1e-9).sum(axis=0)
+    return np.log((1 - _SHARED) * shares + _SHARED * shares.mean(axis=1, keepdims=True)).astype(np.float32)
 
 
 def _grams(word: str, n: int) -> list[str]:
