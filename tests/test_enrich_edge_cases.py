@@ -163,3 +163,10 @@ def test_command_line_runs_a_job(spark, small_tables):
     out = tempfile.mkdtemp(prefix="cli-") + "/out"
     main(["sales_by_country", small_tables, out])
     assert spark.read.parquet(out).count() == find_job("sales_by_country")(spark, small_tables).count()
+
+
+def test_legacy_types_hold_large_ids_and_totals(spark):
+    large = {"index": 3_000_000_000, "CustomerID": 4_000_000_000, "TotalQuantity": 5_000_000_000}
+    line = spark.range(1).select(*[F.lit(large.get(name)).cast(dtype).alias(name) for name, dtype in enrich_plan.PUBLISHED])
+    row = enrich_plan.conform(line, enrich_plan.PUBLISHED_COMPAT).first()
+    assert {name: row[name] for name in large} == large

@@ -98,7 +98,7 @@ def reshape_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def conform_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The published lines in the legacy warehouse types (32-bit ids, floats)."""
+    """The published lines in the legacy warehouse types (money as floats)."""
     return enrich_plan.conform(enrich_plan.enrich_exact(jobs.typed(spark, tables_dir)),
                                enrich_plan.PUBLISHED_COMPAT)
 

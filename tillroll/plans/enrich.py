@@ -57,10 +57,10 @@ PUBLISHED_EXACT: list[tuple[str, DataType]] = [
     for name, dtype in PUBLISHED
 ]
 
-# The legacy warehouse types: 32-bit ids and totals, float money, for existing consumers.
+# The legacy warehouse types: float money, for existing consumers.  Ids and totals are 64 bits
+# wide, as the warehouse's own integers are, since 32 bits don't hold those of large tables.
 PUBLISHED_COMPAT: list[tuple[str, DataType]] = [
-    (name, {"index": IntegerType(), "UnitPrice": FloatType(), "CustomerID": IntegerType(),
-            "Product_Performance_TotalSales": FloatType(), "TotalQuantity": IntegerType(),
+    (name, {"UnitPrice": FloatType(), "Product_Performance_TotalSales": FloatType(),
             "AvgProfitMargin": FloatType()}.get(name, dtype))
     for name, dtype in PUBLISHED
 ]

@@ -1,7 +1,7 @@
 -- The published lines in the legacy warehouse types.
-SELECT CAST("index" AS INTEGER) AS "index", InvoiceNo, StockCode, Description, Quantity, InvoiceDate,
-  CAST(UnitPrice AS FLOAT) AS UnitPrice, CAST(CustomerID AS INTEGER) AS CustomerID, Country, Year, Month, MonthName,
+SELECT "index", InvoiceNo, StockCode, Description, Quantity, InvoiceDate,
+  CAST(UnitPrice AS FLOAT) AS UnitPrice, CustomerID, Country, Year, Month, MonthName,
   DayOfWeek, NameOfDay, CAST(Product_Performance_TotalSales AS FLOAT) AS Product_Performance_TotalSales,
-  CAST(TotalQuantity AS INTEGER) AS TotalQuantity, CAST(AvgProfitMargin AS FLOAT) AS AvgProfitMargin,
+  TotalQuantity, CAST(AvgProfitMargin AS FLOAT) AS AvgProfitMargin,
   SalesCategory_in_sales_final, ProfitCategory
 FROM enriched_exact
