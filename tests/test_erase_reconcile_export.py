@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -140,3 +141,11 @@ def test_margins_follow_each_product_cost(spark):
     spark.createDataFrame(costs, "StockCode string, cost_ratio double").write.parquet(f"{folder}/product_costs.parquet")
     found = {r.StockCode: (r.AvgProfitMargin, r.ProfitCategory) for r in margin_tiers_with_costs(spark, folder).collect()}
     assert found == {"A": (0.5, "Low"), "B": (0.2, "Low"), "D": (0.2, "Medium"), "E": (0.2, "Medium"), "C": (-0.2, "High")}
+
+
+def test_export_takes_little_more_space_than_its_content(spark):
+    made = spark.range(20_000).selectExpr("id as index", "id % 7 as CustomerID", "repeat('SAME TEXT ', 20) as Description")
+    target = tempfile.mkdtemp(prefix="export-") + "/files"
+    export_lines(made, target)
+    assert sum(f.stat().st_size for f in Path(target).glob("part-*")) < 20_000 * 20
+    assert read_export(spark, target, made.schema).count() == 20_000
