@@ -60,3 +60,9 @@ def test_pairs_without_adaptive_execution(spark, small_tables):
         assert jobs.product_pairs(spark, small_tables).count() > 0
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+def test_invoice_times_are_parsed_without_splitting_by_patterns(spark, small_tables):
+    """Splitting every cell by a pattern once per part took most of the time of every report."""
+    plan = _plan(jobs.calendar_features(spark, small_tables))
+    assert "split(" not in plan and "date_format(" not in plan

@@ -6,6 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 CALENDAR_COLUMNS = ("Year", "Month", "MonthName", "DayOfWeek", "NameOfDay")
+_MONTHS = ("January", "February", "March", "April", "May", "June", "July", "August", "September", "October",
+           "November", "December")
+_DAYS = ("Sunday", "Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday")
+
+
+def _named(number: Column, names: tuple[str, ...]) -> Column:
+    """The name at a 1-based number; a lookup costs far less than formatting the time."""
+    name = F.element_at(F.array(*[F.lit(name) for name in names]), number)
+    return F.when(number.isNotNull(), name)  # with ANSI rules, Spark takes the lookup itself for never null
 
 
 def calendar_columns(ts: Column) -> dict[str, Column]:
@@ -13,9 +22,9 @@ def calendar_columns(ts: Column) -> dict[str, Column]:
     return {
         "Year": F.year(ts),
         "Month": F.month(ts),
-        "MonthName": F.date_format(ts, "MMMM"),
+        "MonthName": _named(F.month(ts), _MONTHS),
         "DayOfWeek": F.dayofweek(ts),
-        "NameOfDay": F.date_format(ts, "EEEE"),
+        "NameOfDay": _named(F.dayofweek(ts), _DAYS),
     }
 
 
