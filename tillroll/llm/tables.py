@@ -4,14 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tillroll.session import new_work_dir
+from tillroll.session import stored
 
-
-def stored(df: DataFrame, purpose: str) -> DataFrame:
-    """``df`` written as a compressed table and read back, so that it is computed once."""
-    path = new_work_dir(df.sparkSession, purpose)
-    df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+__all__ = ["free_names", "stored"]
 
 
 def free_names(df: DataFrame, *names: str) -> list[str]:
