@@ -247,3 +247,22 @@ def test_kmeans_segments_explain_variance(spark, medium_tables):
     assert within < 0.5 * total
     spend = [np.mean([r["monetary"] for r in rows if r["segment"] == s]) for s in sorted(set(seg))]
     assert spend == sorted(spend, reverse=True)
+
+
+def test_pagerank_computes_its_edges_once(spark):
+    edges = [("a", "b", 2.0), ("b", "c", 3.0), ("a", "d", 1.0)]
+    read = spark.sparkContext.accumulator(0)
+
+    def count(edge):
+        read.add(1)
+        return edge
+
+    rows = spark.createDataFrame(spark.sparkContext.parallelize(edges, 2).map(count), "u string, v string, w double")
+    assert graph.pagerank(rows).count() == 4
+    assert read.value == len(edges)
+
+
+@pytest.mark.parametrize("name", ["churn_propensity", "customer_segments_kmeans"])
+def test_models_do_not_read_the_lines_again(spark, small_tables, name):
+    plan = getattr(jobs, name)(spark, small_tables)._jdf.queryExecution().optimizedPlan().toString()
+    assert "UnitPrice" not in plan
