@@ -149,3 +149,16 @@ def test_export_takes_little_more_space_than_its_content(spark):
     export_lines(made, target)
     assert sum(f.stat().st_size for f in Path(target).glob("part-*")) < 20_000 * 20
     assert read_export(spark, target, made.schema).count() == 20_000
+
+
+def test_removing_staged_lines_leaves_no_copy_of_the_others(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from tillroll.session import shared_dir
+    from tillroll.sources.landing import read_staging, remove_staged
+
+    staging = f"{tmp_path}/staging"
+    spark.createDataFrame([("a", 0), ("b", 0), ("c", 1)], "name string, run_id long").write.partitionBy("run_id").parquet(staging)
+    assert remove_staged(spark, staging, lambda lines: lines.withColumn("_removed", F.col("name") == "a")) == 1
+    assert sorted(r.name for r in read_staging(spark, staging).collect()) == ["b", "c"]
+    assert spark.read.parquet(f"{shared_dir(spark)}/tillroll/kept-lines-*").count() == 0
