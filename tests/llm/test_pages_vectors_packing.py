@@ -138,3 +138,23 @@ def test_pipeline(spark):
     empty = tempfile.mkdtemp(prefix="pipeline-")
     corpus(spark, []).select(names).write.parquet(f"{empty}/documents.parquet")
     assert corpus_pipeline.run(spark, empty).count() == 0
+
+
+def test_pages_of_hosts_that_mark_their_articles_are_not_moved(spark, monkeypatch):
+    from tillroll.llm import main_text
+    from tillroll.llm.tables import stored
+
+    plans = {}
+
+    def keep(df, purpose):
+        plans[purpose] = df._jdf.queryExecution().executedPlan().toString()
+        return stored(df, purpose)
+
+    monkeypatch.setattr(main_text, "stored", keep)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        pages = spark.createDataFrame([(1, "http://a.example/", "<p>Some text</p>")], "page_id long, url string, html string")
+        assert [r.text for r in main_text.extract_main_text(pages).collect()] == ["Some text"]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "SortMergeJoin" not in plans["host-pages"]
