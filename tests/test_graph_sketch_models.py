@@ -52,6 +52,22 @@ def test_copurchase_groups_match_union_find(spark, medium_tables):
     assert got == want
 
 
+def test_pairs_within_a_group_are_left_out(spark):
+    bought = spark.createDataFrame(
+        [(f"i{i}", code) for i in range(3) for code in "abcd"] + [("i3", "a"), ("i3", "d")], "InvoiceNo string, StockCode string")
+    groups = spark.createDataFrame([("a", "a"), ("b", "a")], "node string, label string")
+    found = {tuple(r) for r in insights.basket_pairs(bought, 3, groups=groups).collect()}
+    assert found == {("a", "c", 3), ("a", "d", 4), ("b", "c", 3), ("b", "d", 3), ("c", "d", 3)}
+
+
+def test_links_found_on_few_invoices_join_those_of_all(spark):
+    # "a" and "b" are often together; "b" and "c" reach five invoices only over all of them.
+    rows = [(i, code) for i in range(400) for code in "ab"] + [(i, code) for i in range(1000, 1005) for code in "bc"]
+    rows += [(i, code) for i in range(2000, 2004) for code in "cd"]
+    lines = spark.createDataFrame(rows, "InvoiceNo int, StockCode string").withColumn("InvoiceNo", F.col("InvoiceNo").cast("string"))
+    assert {tuple(r) for r in graph.copurchase_groups(lines).collect()} == {(c, "a", 3) for c in "abc"}
+
+
 @pytest.mark.parametrize("fixture", ["small_tables", "odd_tables"])
 def test_linked_customers_match_union_find(spark, request, fixture):
     tables = request.getfixturevalue(fixture)
