@@ -52,6 +52,16 @@ def test_copurchase_groups_match_union_find(spark, medium_tables):
     assert got == want
 
 
+@pytest.mark.parametrize("report", [insights.cohort_retention, insights.new_vs_returning])
+def test_customer_months_are_found_once(spark, tmp_path, report):
+    path = str(tmp_path / "filled")
+    (spark.range(9).selectExpr("id % 3 as CustomerID", "'own' as CustomerSource",
+                               "timestamp'2024-01-05' + make_dt_interval(cast(40 * id as int)) as InvoiceDate")
+     .write.parquet(path))
+    out = report(spark.read.parquet(path))
+    assert out.count() and not any(f.startswith(f"file://{path}") for f in out.inputFiles())
+
+
 def test_pairs_within_a_group_are_left_out(spark):
     bought = spark.createDataFrame(
         [(f"i{i}", code) for i in range(3) for code in "abcd"] + [("i3", "a"), ("i3", "d")], "InvoiceNo string, StockCode string")
