@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, models, pre_tokenizers, trainers
 
 from tests.llm.samples import corpus, texts
 from tillroll.llm import queries, token_files
@@ -44,6 +44,30 @@ def test_ids_equal_those_of_the_tokeniser(name):
     assert own.encode(pa.array([], pa.string())) == []
 
 
+@pytest.mark.parametrize("name", FILES)
+def test_words_are_remembered_once_whatever_mark_follows(name):
+    path, plain = tokenizer(name)
+    rows = ["so word word, word. word?! Élan Élan, été. été: жук; жук ǅ. ǅ don't don't. x1 x1, word's ..."]
+    own = WordIds(path)
+    assert own.encode(pa.array(rows))[0].tolist() == plain.encode(rows[0]).ids
+    parts = own.parts.to_pylist()
+    assert len([p for p in parts if p.startswith("word")]) == 2  # the other is "word's"
+    assert len(parts) == len(set(parts))
+
+
+def test_tokens_that_join_letters_with_punctuation():
+    plain = Tokenizer(models.BPE())
+    plain.pre_tokenizer = pre_tokenizers.Sequence([
+        pre_tokenizers.Split(" ", "merged_with_next"), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+    rows = ["go on. go on. go on, été. été. on"] * 3
+    plain.train_from_iterator(rows, trainers.BpeTrainer(
+        vocab_size=400, initial_alphabet=pre_tokenizers.ByteLevel.alphabet(), show_progress=False))
+    path = tempfile.mkdtemp(prefix="joined-") + "/t.json"
+    plain.save(path)
+    assert "Ġon." in plain.get_vocab()
+    assert WordIds(path).encode(pa.array(rows))[0].tolist() == plain.encode(rows[0]).ids
+
+
 def test_checksums():
     def bit_by_bit(data: bytes) -> int:
         state = 0xFFFFFFFF
