@@ -138,6 +138,12 @@ def test_mix_meets_targets(spark):
     assert mixed.count() == sum(r.copies for r in rows)
 
 
+def test_mix_needs_no_python_processes_for_its_small_tables(spark):
+    plan = mixing.draw_copies(corpus(spark))._jdf.queryExecution().executedPlan().toString()
+    assert "LocalTableScan" in plan
+    assert "ExistingRDD" not in plan  # how rows given as a Python list are read
+
+
 def test_targets_are_capped_and_reshared():
     targets = mixing.share_targets({"a": 10, "b": 100, "c": 100}, {"a": 5, "b": 2, "c": 1}, 3)
     assert targets == {"a": 30.0, "b": 120.0, "c": 60.0}
